@@ -9,7 +9,7 @@ country list (at most n rows) joins back by broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN_COUNTRY = "Unknown"
@@ -137,40 +137,32 @@ def country_counts(customers: DataFrame) -> DataFrame:
 
 
 def top_countries(customers: DataFrame, n: int = 10) -> DataFrame:
-    """The n countries with most rows; ties by name in binary order."""
-    ranked = country_counts(customers).orderBy(F.desc("customers"), F.asc("Country")).limit(n)
-    return ranked.withColumn(
-        "rank", F.row_number().over(_rank_window()).cast("int")
-    ).select("Country", "customers", "rank")
-
-
-def _rank_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.desc("customers"), F.asc("Country"))
+    """The n countries with most rows; ties by name in binary order.
 
+    The ranking window runs over at most n rows, after the limit.
+    """
+    ranked = country_counts(customers).orderBy(F.desc("customers"), F.asc("Country")).limit(n)
+    order = Window.orderBy(F.desc("customers"), F.asc("Country"))
+    return ranked.withColumn("rank", F.row_number().over(order).cast("int")).select(
+        "Country", "customers", "rank"
+    )
 
-def group_rare_countries(customers: DataFrame, n: int = 10, other: str = OTHER_GROUP) -> DataFrame:
-    """Adds CountryGroup: the country if it is among the top n, else ``other``.
 
-    The top list has at most n rows, so broadcasting it is always safe.
-    """
-    top = (
+def top_country_list(customers: DataFrame, n: int = 10) -> DataFrame:
+    """Column ``Country`` of the n countries with most rows (at most n rows)."""
+    return (
         country_counts(customers)
         .orderBy(F.desc("customers"), F.asc("Country"))
         .limit(n)
-        .select(F.col("Country").alias("_top_country"))
-    )
-    joined = customers.join(
-        F.broadcast(top), customers["Country"] == F.col("_top_country"), "left"
+        .select("Country")
     )
-    return joined.withColumn(
-        "CountryGroup", F.coalesce(F.col("_top_country"), F.lit(other))
-    ).drop("_top_country")
 
 
 def group_by_country_list(customers: DataFrame, countries: DataFrame, other: str = OTHER_GROUP) -> DataFrame:
-    """CountryGroup from a fixed, previously learned country list (one column ``Country``)."""
+    """Adds CountryGroup: the country if it is in ``countries``, else ``other``.
+
+    ``countries`` is a short list (the top n), so it is broadcast.
+    """
     top = countries.select(F.col("Country").alias("_top_country"))
     joined = customers.join(F.broadcast(top), customers["Country"] == F.col("_top_country"), "left")
     return joined.withColumn(
@@ -178,11 +170,24 @@ def group_by_country_list(customers: DataFrame, countries: DataFrame, other: str
     ).drop("_top_country")
 
 
-def customer_features(clean: DataFrame, top_n: int = 10) -> DataFrame:
-    """The full per-customer feature table (latest-country policy), one row per customer."""
+def group_rare_countries(customers: DataFrame, n: int = 10, other: str = OTHER_GROUP) -> DataFrame:
+    """Adds CountryGroup: the country if it is among the top n, else ``other``."""
+    return group_by_country_list(customers, top_country_list(customers, n), other)
+
+
+def customer_features(clean: DataFrame, top_n: int = 10, countries: DataFrame | None = None) -> DataFrame:
+    """The full per-customer feature table (latest-country policy), one row per customer.
+
+    ``countries`` replaces the learned top-n list by a fixed one, for scoring
+    new lines with the grouping of an earlier fit.
+    """
     aggregates = customer_aggregates_with_country(clean)
     features = add_behaviour_columns(aggregates)
-    return group_rare_countries(features, top_n).select(*FEATURE_COLUMNS)
+    if countries is None:
+        grouped = group_rare_countries(features, top_n)
+    else:
+        grouped = group_by_country_list(features, countries)
+    return grouped.select(*FEATURE_COLUMNS)
 
 
 def customer_features_all_countries(clean: DataFrame, top_n: int = 10) -> DataFrame:
