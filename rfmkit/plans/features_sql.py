@@ -4,6 +4,8 @@ Built on the ``clean`` CTE of :mod:`rfmkit.plans.cleaning_sql`.  DuckDB
 numbers Sunday 0, so day of week adds 1; sums are cast back from HUGEINT.
 """
 
+import re
+
 from rfmkit.plans.cleaning_sql import CLEAN_LINES_CTE
 
 #: CTEs ``agg`` (per customer), ``snap`` and ``feat`` (the full feature table).
@@ -97,3 +99,16 @@ SELECT CustomerID, Country,
        CASE WHEN Country IN (SELECT Country FROM top_all) THEN Country ELSE 'Other' END AS CountryGroup,
        Recency, Frequency, Monetary, Tenure, AvgOrderValue, IsReturning
 FROM rows_all"""
+
+
+_CTE_NAMES = r"\b(distinct_lines|clean|agg|snap|base|counts|top|feat)\b"
+
+
+def features_cte(source: str = "invoice_lines", prefix: str = "") -> str:
+    """:data:`FEATURES_CTE` over another line source, with prefixed CTE names.
+
+    ``source`` is a table or a parenthesised query with the eight raw
+    columns; ``prefix`` keeps two instances apart in one statement.
+    """
+    text = re.sub(_CTE_NAMES, lambda m: prefix + m.group(1), FEATURES_CTE)
+    return re.sub(r"\binvoice_lines\b", source, text)
