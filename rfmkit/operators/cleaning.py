@@ -91,8 +91,12 @@ def add_line_amount(df: DataFrame) -> DataFrame:
     return df.withColumn("TotalAmount", line_amount(F.col("Quantity"), F.col("UnitPrice")))
 
 
-def derive_clean_columns(df: DataFrame, parsed: Column | None = None) -> DataFrame:
-    """Typed and derived columns of a cleaned line, from its raw values."""
+def derive_clean_columns(df: DataFrame, parsed: Column | None = None, keep=()) -> DataFrame:
+    """Typed and derived columns of a cleaned line, from its raw values.
+
+    Columns named in ``keep`` are carried through unchanged after the ten
+    cleaned columns.
+    """
     ts = parse_invoice_date(F.col("InvoiceDate")) if parsed is None else parsed
     return df.select(
         F.col("InvoiceNo"),
@@ -105,6 +109,7 @@ def derive_clean_columns(df: DataFrame, parsed: Column | None = None) -> DataFra
         F.col("Country"),
         line_amount(F.col("Quantity"), F.col("UnitPrice")).alias("TotalAmount"),
         invoice_month(ts).alias("MonthYear"),
+        *[F.col(c) for c in keep],
     )
 
 

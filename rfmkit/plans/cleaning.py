@@ -156,3 +156,15 @@ def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "clean-lines") + "/clean_lines"
     clean_store.write_clean_lines(cleaned_lines(spark, data_dir), path)
     return clean_store.read_clean_lines(spark, path)
+
+
+def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses the raw CSV export lines; malformed lines and per-file counts are written aside."""
+    from rfmkit.sources.csv_lines import parse_csv_lines
+    from rfmkit.sources.tables import read_csv_text
+
+    parsed = parse_csv_lines(read_csv_text(spark, data_dir))
+    base = new_work_dir(spark, "read-invoice-csv")
+    parsed.quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
+    parsed.file_counts.write.mode("overwrite").parquet(f"{base}/file_counts")
+    return parsed.lines

@@ -220,3 +220,22 @@ def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         "CustomerID", "Recency", "Frequency", "Monetary", "CountryGroup",
         F.col("prediction").cast("int").alias("prediction"),
     )
+
+
+def segment_from_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV export lines to segments: parse, clean, segment and export in one run.
+
+    Writes the CSV quarantine and per-file counts, the cleaning outputs and
+    the segmentation outputs under one fresh folder.
+    """
+    from rfmkit.plans.cleaning import run_cleaning_job
+    from rfmkit.sources.csv_lines import parse_csv_lines
+    from rfmkit.sources.tables import read_csv_text
+
+    base = new_work_dir(spark, "segment-from-raw-csv")
+    parsed = parse_csv_lines(read_csv_text(spark, data_dir))
+    parsed.quarantine.write.mode("overwrite").parquet(f"{base}/csv_quarantine")
+    parsed.file_counts.write.mode("overwrite").parquet(f"{base}/csv_file_counts")
+    cleaning_run = run_cleaning_job(spark, parsed.lines.select(*LINE_COLUMNS), f"{base}/cleaning")
+    run = run_segmentation_job(spark, cleaning_run.cleaned, f"{base}/segmentation")
+    return run.customers
