@@ -175,13 +175,27 @@ def group_rare_countries(customers: DataFrame, n: int = 10, other: str = OTHER_G
     return group_by_country_list(customers, top_country_list(customers, n), other)
 
 
-def customer_features(clean: DataFrame, top_n: int = 10, countries: DataFrame | None = None) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the session's checkpoint folder and reads it back (lineage cut)."""
+    from rfmkit.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def customer_features(clean: DataFrame, top_n: int = 10, countries: DataFrame | None = None,
+                      materialize: bool = True) -> DataFrame:
     """The full per-customer feature table (latest-country policy), one row per customer.
 
     ``countries`` replaces the learned top-n list by a fixed one, for scoring
-    new lines with the grouping of an earlier fit.
+    new lines with the grouping of an earlier fit.  With ``materialize`` the
+    per-customer aggregate (one row per customer, far smaller than the lines)
+    is checkpointed once, so the snapshot date, the country ranking and the
+    features all read it instead of aggregating the lines three times.
     """
     aggregates = customer_aggregates_with_country(clean)
+    if materialize:
+        aggregates = materialized(aggregates)
     features = add_behaviour_columns(aggregates)
     if countries is None:
         grouped = group_rare_countries(features, top_n)
@@ -196,6 +210,6 @@ def customer_features_all_countries(clean: DataFrame, top_n: int = 10) -> DataFr
     Top-country counts count these rows, so a two-country customer counts
     in both countries.
     """
-    features = add_behaviour_columns(customer_aggregates(clean))
+    features = add_behaviour_columns(materialized(customer_aggregates(clean)))
     rows = attach_country_all(features, clean)
     return group_rare_countries(rows, top_n).select(*FEATURE_COLUMNS)

@@ -131,12 +131,12 @@ def run_segmentation_job(spark: SparkSession, clean: DataFrame, output_dir: str,
 
 
 def _prepared(spark: SparkSession, data_dir: str):
-    features = feature_ops.customer_features(cleaned_lines(spark, data_dir))
-    return vector_ops.prepare_vectors(features)
+    """Preparation fitted on the checkpointed customer table, so each fit pass reads it, not the lines."""
+    return vector_ops.prepare_vectors(customer_table(spark, cleaned_lines(spark, data_dir)))
 
 
 def index_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = feature_ops.customer_features(cleaned_lines(spark, data_dir))
+    features = customer_table(spark, cleaned_lines(spark, data_dir))
     model = vector_ops.fit_preparation(features)
     return vector_ops.index_category(model, features)
 
