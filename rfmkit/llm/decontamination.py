@@ -19,13 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmkit.llm.texts import byte_classes, saved, sequence_hashes, slices, text_bytes, tokenise, with_text_columns
+from rfmkit.llm.texts import (
+    byte_classes,
+    key_filter,
+    passing,
+    saved,
+    sequence_hashes,
+    slices,
+    text_bytes,
+    tokenise,
+    with_text_columns,
+)
 
 CLASSES = byte_classes(word=[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 #: Words in a shingle; items with fewer words use one shingle of all of them.
 SHINGLE = 3
-#: log2 of the bits in the filter that keeps unrelated shingles out of the shuffle.
-FILTER_BITS = 24
 
 
 def shingles(hashes: np.ndarray, row: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,28 +75,9 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 LOWER = {c: c + 32 for c in range(65, 91)}
 
 
-def shingle_filter(table: DataFrame) -> np.ndarray:
-    """A bit for each possible hash slot that a shingle of ``table`` uses: 2 MB, however large the table is.
-
-    It may let unrelated shingles through, which the joins then drop, but never loses one.
-    """
-    slot = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
-    words = table.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(shingle, {64 - FILTER_BITS}) & 63 AS int))")).alias("bits")
-    ).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[words["word"]] = words["bits"]
-    return bits.view(np.uint64)
-
-
-def passing(bits: np.ndarray, shingle: np.ndarray) -> np.ndarray:
-    slot = shingle.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
 def shingle_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Number of occurrences in all documents of each wanted shingle, summed in the tasks first."""
-    shared = docs.sparkSession.sparkContext.broadcast((shingle_filter(wanted), widths(wanted)))
+    shared = docs.sparkSession.sparkContext.broadcast((key_filter(wanted, "shingle"), widths(wanted)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, used = shared.value
@@ -127,7 +116,7 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     """
     names = [c for c in docs.columns if c not in ("n_words", "hits")]
     windows = saved(rarest_shingles(docs, saved(item_windows(benchmark, window).distinct())))
-    shared = docs.sparkSession.sparkContext.broadcast((shingle_filter(windows), widths(windows)))
+    shared = docs.sparkSession.sparkContext.broadcast((key_filter(windows, "shingle"), widths(windows)))
 
     def probe(texts: pa.Array) -> dict:
         """Places of possible windows with the words around them, for each text."""

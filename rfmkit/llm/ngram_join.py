@@ -28,7 +28,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.llm.graph import components
-from rfmkit.llm.texts import byte_classes, mixed, saved, sequence_hashes, slices, text_bytes, tokenise, with_text_columns
+from rfmkit.llm.texts import (
+    byte_classes,
+    key_filter,
+    mixed,
+    passing,
+    saved,
+    sequence_hashes,
+    slices,
+    text_bytes,
+    tokenise,
+    with_text_columns,
+)
 
 CLASSES = byte_classes(word=sorted(set(range(256)) - {9, 10, 11, 12, 13, 32}))
 WIDTH = 5
@@ -71,27 +82,32 @@ def spare(n: str = "n") -> Column:
 
 
 def unshared_counts(docs: DataFrame) -> DataFrame:
-    """For each doc_id, how many of the first shingles (by hash) no other document has among its own.
-
-    ``seen`` repeats for a document are harmless: a shingle counts as unshared only
-    if a single doc_id has it, so copies always count as shared.
-    """
+    """For each node (distinct set), how many of its first shingles by hash no other node has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            firsts = []
-            for s in shingle_sets(part.column("text")):
-                firsts.append(s[: int(np.ceil(len(s) * FIRST_LOOK))])
-            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            owner = np.repeat(ids, [len(f) for f in firsts])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(firsts).view(np.int64)), pa.array(owner, pa.int64())], names=["shingle", "doc_id"]
-            )
-
-    lists = docs.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long").groupBy("shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other")
+            sets = shingle_sets(part.column("text"))
+            firsts = [s[: int(np.ceil(len(s) * FIRST_LOOK))] for s in sets]
+            owner = np.repeat(np.array([set_digest(s) for s in sets], np.int64), [len(f) for f in firsts])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(owner)], names=["shingle", "node"])
+
+    lists = docs.select("text").mapInArrow(run, "shingle long, node long").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("other")
     )
-    return lists.where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("unshared"))
+    return lists.where("node = other").groupBy("node").agg(F.count("*").alias("unshared"))
+
+
+def node_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Columns node, n and shingles, one row per distinct set, for the documents in ``chosen`` and maybe a few more."""
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(chosen, "doc_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passing(wanted.value, batch.column("doc_id").to_numpy())))
+
+    few = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string")
+    sets = with_text_columns(few, "n long, node long, shingles array<long>", described, []).where("n > 0")
+    return sets.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
 
 
 def occurrences(query: np.ndarray, members: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
@@ -191,16 +207,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     returned; rows without a doc_id are returned with a null component.
     """
     profile = saved(with_text_columns(docs, "n long, node long", described, ["doc_id"]))
-    present = docs.where("doc_id IS NOT NULL")
-    candidates = profile.where("n > 0").join(unshared_counts(present), "doc_id", "left").where(
-        F.coalesce("unshared", F.lit(0)) <= spare()
-    )
-    chosen = candidates.select("doc_id").distinct()
-    nodes = with_text_columns(
-        present.join(chosen, "doc_id", "left_semi"), "n long, node long, shingles array<long>",
-        described, [],
-    ).where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    nodes = saved(nodes)
+    present = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    distinct = profile.where("n > 0 AND doc_id IS NOT NULL").groupBy("node", "n").agg(F.min("doc_id").alias("doc_id"))
+    chosen = distinct.join(unshared_counts(present), "node", "left").where(F.coalesce("unshared", F.lit(0)) <= spare())
+    nodes = saved(node_sets(present, chosen))
     lists = saved(short_lists(nodes))
     orders = {"low": F.col("node"), "mixed": F.xxhash64("node")}
     leaders = lists.groupBy("shingle").agg(*(F.min_by("node", by).alias(name) for name, by in orders.items()))

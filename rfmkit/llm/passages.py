@@ -25,11 +25,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmkit.llm.texts import mixed, powers, prefix_hashes, saved, slices, span_hashes, text_bytes
+from rfmkit.llm.texts import (
+    key_filter,
+    mixed,
+    passing,
+    powers,
+    prefix_hashes,
+    saved,
+    slices,
+    span_hashes,
+    text_bytes,
+)
 
 SPAN, GRAM = 50, 24
-#: log2 of the bits in the filter of shared anchors: 32 MB, whatever the corpus.
-FILTER_BITS = 28
 
 
 class Runs(NamedTuple):
@@ -84,19 +92,7 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(runs.anchor), pa.array(ids)], names=["anchor", "doc_id"])
 
     found = docs.mapInArrow(run, "anchor long, doc_id long").groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    slot = f"shiftrightunsigned(anchor, {64 - FILTER_BITS})"
-    words = found.where("a < b").groupBy(F.expr(f"cast(shiftright({slot}, 6) AS int)").alias("word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, cast({slot} & 63 AS int)))").alias("bits")
-    )
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for part in words.select("word", "bits").toArrow().to_batches():
-        bits[part.column("word").to_numpy()] = part.column("bits").to_numpy()
-    return bits.view(np.uint64)
-
-
-def passing(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    slot = anchor.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    return key_filter(found.where("a < b"), "anchor")
 
 
 def surroundings(docs: DataFrame, bits) -> DataFrame:

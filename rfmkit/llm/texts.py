@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rfmkit.workspace import checkpoint_root
@@ -163,6 +164,29 @@ def with_text_columns(
     return docs.select(*wanted).mapInArrow(run, schema)
 
 
+def key_filter(keys: DataFrame, column: str, bits: int = 28) -> np.ndarray:
+    """A bit for every slot that a 64-bit key of ``column`` falls in: 32 MB by default, however many keys there are.
+
+    Sent to the tasks, it keeps most rows that no join would match out of the
+    shuffle.  It never drops a wanted key and lets some others through, so an exact
+    join or count has to follow.
+    """
+    slot = f"({column} & {(1 << bits) - 1})"
+    words = keys.groupBy(F.expr(f"cast(shiftright({slot}, 6) AS int)").alias("word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast({slot} & 63 AS int)))").alias("bits")
+    )
+    table = np.zeros(1 << (bits - 6), np.int64)
+    for part in words.select("word", "bits").toArrow().to_batches():
+        table[part.column("word").to_numpy()] = part.column("bits").to_numpy()
+    return table.view(np.uint64)
+
+
+def passing(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys the filter lets through."""
+    slot = keys.view(np.uint64) & np.uint64(len(table) * 64 - 1)
+    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Cuts lineage by a checkpoint in the session's shared folder, so a lost executor repeats little."""
     checkpoint_root(df.sparkSession)
