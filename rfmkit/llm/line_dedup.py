@@ -13,6 +13,8 @@ Everything is SQL expressions over built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ MIN_CHARS = 20
 BAND = 16
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once per row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def segments(line: Column, chars: Column, edits: int) -> Column:
     """Array of (key, indexed): hashes of the line's segments, and of their possible shifted places.
 
@@ -92,7 +99,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         """Diagonal zeros first, as a field of their own, so that they are computed once."""
         up, down, match = s["up"], s["down"], c["match"]
         zero = ((match.bitwiseAND(up) + up).bitwiseXOR(up)).bitwiseOR(match).bitwiseOR(down).bitwiseAND(F.lit(mask).cast("long"))
-        return F.transform(F.array(zero), lambda z: after(z, up, down, s["score"], c["column"]))[0]
+        return computed_once(zero, lambda z: after(z, up, down, s["score"], c["column"]))
 
     def after(zero: Column, up: Column, down: Column, score: Column, column: Column) -> Column:
         plus, minus = down.bitwiseOR(bits_not(zero.bitwiseOR(up))), zero.bitwiseAND(up)
@@ -138,8 +145,9 @@ def near_repeats(docs: DataFrame, edits: int) -> DataFrame:
     met = saved(met)
     side = lambda s: met.select(F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("check", "first", "line", "chars")))
     both = pairs.join(side("a"), "a").join(side("b"), "b").where("check_a <> check_b")
-    cut = both.withColumn("cut", trimmed(F.col("line_a"), F.col("line_b"), F.least("chars_a", "chars_b"), edits))
-    alike = cut.where(within_edits(F.split("cut.a", ""), F.split("cut.b", ""), edits))
+    rest = trimmed(F.col("line_a"), F.col("line_b"), F.least("chars_a", "chars_b"), edits)
+    signs = computed_once(rest, lambda r: F.struct(F.split(r["a"], "").alias("a"), F.split(r["b"], "").alias("b")))
+    alike = both.where(computed_once(signs, lambda s: within_edits(s["a"], s["b"], edits)))
     later = F.when(F.col("first_a") > F.col("first_b"), F.struct(F.col("a").alias("id"), F.col("check_a").alias("check"))).otherwise(
         F.struct(F.col("b").alias("id"), F.col("check_b").alias("check"))
     )
