@@ -26,7 +26,7 @@ from rfmkit.functions import (
     parse_invoice_date,
     unit_price_decimal,
 )
-from rfmkit.schema import CLEAN_COLUMNS, LINE_COLUMNS
+from rfmkit.schema import CLEAN_COLUMNS, LINE_COLUMNS, PRICE_TYPE
 
 #: Quarantine reasons in the order the rules are tested.
 REASONS = ["missing", "duplicate", "not_positive", "bad_date"]
@@ -122,17 +122,23 @@ def clean_invoice_lines(raw: DataFrame) -> DataFrame:
     kept = raw.filter(
         complete_line(raw)
         & positive_sale()
+        & exact_price()
         & parse_invoice_date(F.col("InvoiceDate")).isNotNull()
     )
     return derive_clean_columns(kept.dropDuplicates(LINE_COLUMNS)).select(*CLEAN_COLUMNS)
 
 
+def exact_price() -> Column:
+    """Whether the price fits the exact decimal type; amounts can't be computed for larger ones."""
+    return F.col("UnitPrice").try_cast(PRICE_TYPE).isNotNull()
+
+
 def line_census(raw: DataFrame) -> DataFrame:
     """One row per distinct raw line with its number of copies and its fate.
 
     Columns: the eight raw values, ``copies``, ``complete`` and ``reason``:
     the first rule the surviving copy fails (``missing``, ``not_positive``,
-    ``bad_date``) or null when it is kept.  For a complete line the other
+    ``price_too_large``, ``bad_date``) or null when it is kept.  For a complete line the other
     ``copies - 1`` copies are duplicates.
     """
     counted = raw.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -142,6 +148,7 @@ def line_census(raw: DataFrame) -> DataFrame:
         "reason",
         F.when(~F.col("complete"), F.lit("missing"))
         .when(~positive_sale(), F.lit("not_positive"))
+        .when(~exact_price(), F.lit("price_too_large"))
         .when(parsed.isNull(), F.lit("bad_date")),
     )
 
@@ -152,6 +159,10 @@ def census_clean_lines(census: DataFrame) -> DataFrame:
     return derive_clean_columns(kept).select(*CLEAN_COLUMNS)
 
 
+#: Copies of one line generated at a time.
+COPY_BLOCK = 10_000
+
+
 def quarantine_lines(census: DataFrame) -> DataFrame:
     """Every dropped raw line, repeated copies included, with its first failed rule.
 
@@ -159,16 +170,16 @@ def quarantine_lines(census: DataFrame) -> DataFrame:
     tested by the later rules; all copies of an incomplete line are
     ``missing``.  Rows are generated from counts, never from collected groups.
     """
-    copies = F.col("copies").cast("int")
-    reasons = F.when(~F.col("complete"), F.array_repeat(F.lit("missing"), copies)).otherwise(
-        F.concat(
-            F.array_repeat(F.lit("duplicate"), copies - 1),
-            F.when(F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(
-                F.array().cast("array<string>")
-            ),
-        )
-    )
-    return census.select(*LINE_COLUMNS, F.explode(reasons).alias("reason"))
+    later = F.when(F.col("complete"), F.col("copies") - 1).otherwise(F.col("copies"))
+    repeated = census.select(
+        *LINE_COLUMNS, F.when(F.col("complete"), F.lit("duplicate")).otherwise(F.lit("missing")).alias("reason"), later.alias("_n")
+    ).where("_n > 0")
+    # In blocks, so that no row ever holds an array as long as a line's number of copies.
+    blocks = repeated.withColumn("_at", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPY_BLOCK))))
+    size = F.least(F.col("_n") - F.col("_at") * COPY_BLOCK, F.lit(COPY_BLOCK)).cast("int")
+    copies = blocks.select(*LINE_COLUMNS, F.explode(F.array_repeat("reason", size)).alias("reason"))
+    kept = census.where(F.col("complete") & F.col("reason").isNotNull())
+    return copies.union(kept.select(*LINE_COLUMNS, "reason"))
 
 
 def cleaning_funnel(census: DataFrame) -> DataFrame:

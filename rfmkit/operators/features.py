@@ -161,10 +161,10 @@ def top_country_list(customers: DataFrame, n: int = 10) -> DataFrame:
 def group_by_country_list(customers: DataFrame, countries: DataFrame, other: str = OTHER_GROUP) -> DataFrame:
     """Adds CountryGroup: the country if it is in ``countries``, else ``other``.
 
-    ``countries`` is a short list (the top n), so it is broadcast.
+    Spark broadcasts ``countries`` if it is small, as the top n are.
     """
     top = countries.select(F.col("Country").alias("_top_country"))
-    joined = customers.join(F.broadcast(top), customers["Country"] == F.col("_top_country"), "left")
+    joined = customers.join(top, customers["Country"] == F.col("_top_country"), "left")
     return joined.withColumn(
         "CountryGroup", F.coalesce(F.col("_top_country"), F.lit(other))
     ).drop("_top_country")
@@ -184,11 +184,12 @@ def materialized(df: DataFrame) -> DataFrame:
 
 
 def customer_features(clean: DataFrame, top_n: int = 10, countries: DataFrame | None = None,
-                      materialize: bool = True) -> DataFrame:
+                      materialize: bool = True, as_of: Column | None = None) -> DataFrame:
     """The full per-customer feature table (latest-country policy), one row per customer.
 
     ``countries`` replaces the learned top-n list by a fixed one, for scoring
-    new lines with the grouping of an earlier fit.  With ``materialize`` the
+    new lines with the grouping of an earlier fit.  ``as_of`` sets the snapshot
+    date that recency counts from, by default the latest invoice time.  With ``materialize`` the
     per-customer aggregate (one row per customer, far smaller than the lines)
     is checkpointed once, so the snapshot date, the country ranking and the
     features all read it instead of aggregating the lines three times.
@@ -196,7 +197,7 @@ def customer_features(clean: DataFrame, top_n: int = 10, countries: DataFrame |
     aggregates = customer_aggregates_with_country(clean)
     if materialize:
         aggregates = materialized(aggregates)
-    features = add_behaviour_columns(aggregates)
+    features = add_behaviour_columns(aggregates, as_of)
     if countries is None:
         grouped = group_rare_countries(features, top_n)
     else:

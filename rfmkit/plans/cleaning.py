@@ -15,7 +15,8 @@ from rfmkit.operators import audit
 from rfmkit.operators import cleaning as ops
 from rfmkit.schema import LINE_COLUMNS
 from rfmkit.sources import clean_store
-from rfmkit.sources.tables import read_invoice_lines
+from rfmkit.sources.csv_lines import parse_csv_lines
+from rfmkit.sources.tables import read_csv_text, read_invoice_file, read_invoice_lines
 from rfmkit.workspace import new_work_dir
 
 
@@ -39,14 +40,16 @@ def run_cleaning_job(
     Writes under ``output_dir``: ``clean_lines`` (the cleaned data set),
     ``quarantine`` (every dropped line with its reason) and ``audit/shape``,
     ``audit/missing``, ``audit/funnel``.  The census of distinct raw lines is
-    checkpointed once so the three outputs share one deduplication shuffle.
+    written once, by column, so the three outputs share one deduplication shuffle.
     """
     audit.require_line_schema(raw)
     raw = raw.select(*LINE_COLUMNS)
     base = output_dir.rstrip("/")
     audit.table_shape(raw).write.mode("overwrite").parquet(f"{base}/audit/shape")
     audit.missing_counts(raw).write.mode("overwrite").parquet(f"{base}/audit/missing")
-    census = ops.line_census(raw).checkpoint(eager=True)
+    census_path = new_work_dir(spark, "line-census") + "/census"
+    ops.line_census(raw).write.parquet(census_path)
+    census = spark.read.parquet(census_path)
     clean_store.write_clean_lines(ops.census_clean_lines(census), f"{base}/clean_lines", partition_by_month)
     ops.quarantine_lines(census).write.mode("overwrite").parquet(f"{base}/quarantine")
     ops.cleaning_funnel(census).coalesce(1).write.mode("overwrite").parquet(f"{base}/audit/funnel")
@@ -94,7 +97,7 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_line_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.validate_line_schema(spark, read_invoice_lines(spark, data_dir))
+    return audit.validate_line_schema(spark, read_invoice_file(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +147,10 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the cleaned lines twice to one folder (the second replaces the first)."""
+    """Writes the cleaned lines, partitioned by month, and reads them back."""
     path = new_work_dir(spark, "clean-lines") + "/clean_lines"
     clean = cleaned_lines(spark, data_dir)
     clean_store.write_clean_lines(clean, path, partition_by_month=True)
-    clean_store.write_clean_lines(clean, path, partition_by_month=True)
     return clean_store.read_clean_lines(spark, path)
 
 
@@ -160,9 +162,6 @@ def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses the raw CSV export lines; malformed lines and per-file counts are written aside."""
-    from rfmkit.sources.csv_lines import parse_csv_lines
-    from rfmkit.sources.tables import read_csv_text
-
     parsed = parse_csv_lines(read_csv_text(spark, data_dir))
     base = new_work_dir(spark, "read-invoice-csv")
     parsed.quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")

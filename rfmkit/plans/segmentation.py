@@ -156,8 +156,13 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select("CustomerID", vector_to_array("scaled_features").alias("scaled_features"))
 
 
-def prepare_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, vectors = _prepared(spark, data_dir)
+def prepare_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Vectors of all customers; the fitted preparation and country list are written for later customers."""
+    base = output_dir or new_work_dir(spark, "prepare-vectors")
+    customers = customer_table(spark, cleaned_lines(spark, data_dir))
+    preparation, vectors = vector_ops.prepare_vectors(customers)
+    preparation.write().overwrite().save(f"{base}/preparation")
+    feature_ops.top_country_list(customers).write.mode("overwrite").parquet(f"{base}/countries")
     return vectors.select(
         "CustomerID",
         "CountryGroup",

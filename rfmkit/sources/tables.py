@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rfmkit.operators.audit import require_line_schema
 from rfmkit.schema import CSV_TEXT_SCHEMA, FEED_SCHEMA, RAW_LINE_SCHEMA
 
 
@@ -16,8 +17,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def read_invoice_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch file with the schema it really has, for checking."""
+    return spark.read.parquet(table_path(data_dir, "invoice_lines"))
+
+
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch file of raw invoice lines."""
+    """The batch file of raw invoice lines; raises if the file lacks a column or has one of a wrong type."""
+    require_line_schema(read_invoice_file(spark, data_dir))
     return spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(data_dir, "invoice_lines"))
 
 
