@@ -23,13 +23,17 @@ PATTERNS = [
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 ]
+#: Lower-case parts, one of which every match of the first pattern holds; most texts have none.
+ASSIGN_HINTS = ("passw", "secret", "token", "api")
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())]))
 
 
 def candidates(text: str) -> list[dict]:
     """Spans of every kind by start, then kind in the listed order; values only as digests."""
-    found = []
+    found, lowered = [], text.lower()
     for order, (kind, pattern, group, least) in enumerate(PATTERNS):
+        if kind == "assign" and not any(hint in lowered for hint in ASSIGN_HINTS):
+            continue
         for match in pattern.finditer(text):
             value = match[group]
             if len(value) >= least:
