@@ -9,11 +9,13 @@ drives every step, and none of them loses a link:
    documents drop out after looking at a share of their shingles.
 2. Equal sets become one node.  Lists are ordered by length; a partner must be on
    one of the n/4 + 1 shortest, so only those propose partners.
-3. Each node first meets the smallest nodes of its short lists.  Verified links
-   give components, and only pairs across components are proposed afterwards, so
-   a group of thousands of near copies isn't expanded into all its pairs.
+3. Each node first meets two leaders that neighbours mostly share, then those of
+   every short list.  Verified links give components, and only pairs across
+   components are proposed afterwards, so a group of thousands of near copies
+   isn't expanded into all its pairs.
 4. Pairs are verified by DivideSkip: short lists are merged with a heap and the
-   long ones are only probed for the documents the merge has found.
+   long ones are only probed for the documents the merge has found.  Parity
+   sketches rule out most other pairs before any set is sent to a task.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ CLASSES = byte_classes(word=sorted(set(range(256)) - {9, 10, 11, 12, 13, 32}))
 WIDTH = 5
 #: Share of a document's shingles looked at before the lists of the rest are built; over 1/4.
 FIRST_LOOK = 0.4
+#: Bits of a set's parity sketch.
+SKETCH_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -67,11 +71,21 @@ def set_digest(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For every slot, whether an odd number of shingles falls in it.
+
+    Two sketches differ in at most as many bits as their sets differ in members.
+    """
+    slots = (mixed(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=SKETCH_BITS) & 1).view(np.int64)
+
+
 def described(texts: pa.Array) -> dict:
-    """Size, digest and members of each text's set."""
+    """Size, digest, sketch and members of each text's set."""
     sets = shingle_sets(texts)
     return {
         "n": [len(s) for s in sets], "node": [set_digest(s) for s in sets],
+        "sketch": pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
         "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
     }
 
@@ -98,7 +112,7 @@ def unshared_counts(docs: DataFrame) -> DataFrame:
 
 
 def node_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Columns node, n and shingles, one row per distinct set, for the documents in ``chosen`` and maybe a few more."""
+    """Columns node, n, sketch and shingles, one row per distinct set, for the documents in ``chosen`` and maybe a few more."""
     wanted = docs.sparkSession.sparkContext.broadcast(key_filter(chosen, "doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +120,8 @@ def node_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(passing(wanted.value, batch.column("doc_id").to_numpy())))
 
     few = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string")
-    sets = with_text_columns(few, "n long, node long, shingles array<long>", described, []).where("n > 0")
-    return sets.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    sets = with_text_columns(few, "n long, node long, sketch array<long>, shingles array<long>", described, []).where("n > 0")
+    return sets.groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "shingles")))
 
 
 def occurrences(query: np.ndarray, members: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
@@ -137,6 +151,16 @@ def occurrences(query: np.ndarray, members: list[np.ndarray], needed: np.ndarray
     return total >= needed
 
 
+def possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches leave room for the similarity."""
+    side = lambda s: nodes.select(F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"sketch_{s}"))
+    differing = F.aggregate(
+        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
+    )
+    # Sets of this similarity differ in at most a seventh of their summed sizes.
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(differing * 7 <= F.col("na") + F.col("nb")).select("a", "b")
+
+
 def verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
 
@@ -158,7 +182,7 @@ def verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     left = nodes.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     right = nodes.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    return possible(pairs, nodes).join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
 def as_hashes(lists: pa.Array, row: int) -> np.ndarray:
@@ -180,6 +204,29 @@ def short_lists(nodes: DataFrame) -> DataFrame:
     )
 
 
+def common_leaders(lists: DataFrame) -> DataFrame:
+    """Each node with two others: of all nodes on its short lists, those that come first and last by a hash."""
+    rank = lambda node: F.xxhash64(F.lit(0), node)
+    leaders = lists.groupBy("shingle").agg(F.min_by("node", rank("node")).alias("low"), F.max_by("node", rank("node")).alias("high"))
+    met = lists.join(leaders, "shingle").groupBy("node").agg(
+        F.array(F.min_by("low", rank("low")), F.max_by("high", rank("high"))).alias("leaders")
+    )
+    return met.select(F.explode("leaders").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
+
+
+def list_leaders(lists: DataFrame) -> DataFrame:
+    """Each node with two nodes of each of its short lists, chosen anew for every list."""
+    rank = F.xxhash64("shingle", "node")
+    leaders = lists.groupBy("shingle").agg(F.array(F.min_by("node", rank), F.max_by("node", rank)).alias("leaders"))
+    return lists.join(leaders, "shingle").select(F.explode("leaders").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
+
+
+def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) that aren't in one group."""
+    side = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"c{s}"))
+    return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").where("ca IS NULL OR cb IS NULL OR ca <> cb").select("a", "b")
+
+
 def crossing_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs on one short list that are in different groups and may still reach the similarity.
 
@@ -212,13 +259,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     chosen = distinct.join(unshared_counts(present), "node", "left").where(F.coalesce("unshared", F.lit(0)) <= spare())
     nodes = saved(node_sets(present, chosen))
     lists = saved(short_lists(nodes))
-    orders = {"low": F.col("node"), "mixed": F.xxhash64("node")}
-    leaders = lists.groupBy("shingle").agg(*(F.min_by("node", by).alias(name) for name, by in orders.items()))
-    met = lists.join(leaders, "shingle").groupBy("node").agg(
-        F.min("low").alias("low"), F.min_by("mixed", F.xxhash64("mixed")).alias("mixed")
-    )
-    first = met.select(F.explode(F.array("low", "mixed")).alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
-    links = saved(verified(first, nodes))
+    links = saved(verified(common_leaders(lists), nodes))
+    more = across(list_leaders(lists), components(links))
+    links = saved(links.union(verified(more, nodes)))
     links = links.union(saved(verified(crossing_pairs(lists, components(links)), nodes)))
     groups = components(links)
     joined = profile.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
