@@ -183,7 +183,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     added = "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     names = [c for c in docs.columns if c not in {part.split()[0] for part in added.split(", ")}]
-    joined = docs.select(F.struct(*names).alias("_row"), F.col("doc_id").cast("long").alias("doc_id"), "text").join(gone, "doc_id", "left")
+    # The text travels once, beside the other columns.
+    others = F.struct(*(c for c in names if c != "text")).alias("_row")
+    joined = docs.select(others, F.col("doc_id").cast("long").alias("doc_id"), "text").join(gone, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -216,9 +218,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((len(text), int(removed.sum()), spans, kept, hashlib.sha256(kept).hexdigest()))
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
-                [part.column("_row"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())))],
-                names=["_row", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
+                [part.column("_row"), part.column("text"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())))],
+                names=["_row", "text", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
             )
 
     row_type = joined.schema["_row"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"_row {row_type}, {added}").select("_row.*", *(c.split()[0] for c in added.split(", ")))
+    return joined.mapInArrow(cut, f"_row {row_type}, text string, {added}").select(
+        *(c if c == "text" else f"_row.`{c}`" for c in names), *(c.split()[0] for c in added.split(", "))
+    )
