@@ -8,9 +8,9 @@ instead only sampled suffixes are sorted and the others follow from them:
    lowest.  Equal strings have equal anchors, and neighbouring strings mostly share
    theirs, so about one position in thirteen is an anchor.
 2. Anchors that only one document has are dropped.
-3. The surroundings of the rest are sorted by anchor and document in Spark's
-   external sort.  Strings around one anchor are compared there, and the first
-   document of each is carried along.
+3. Equal surroundings of the rest are merged, keeping their first document.  Where
+   an anchor has different ones, these are sorted by anchor and document in Spark's
+   external sort and their strings are compared.
 4. Every document looks up the surroundings it contains and cuts what is covered.
 """
 
@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmkit.llm.texts import (
@@ -31,9 +31,9 @@ from rfmkit.llm.texts import (
     passing,
     powers,
     prefix_hashes,
-    saved,
     slices,
     span_hashes,
+    stored,
     text_bytes,
 )
 
@@ -95,16 +95,38 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
     return key_filter(found.where("a < b"), "anchor")
 
 
-def surroundings(docs: DataFrame, bits) -> DataFrame:
-    """The distinct contents around shared anchors with the first document of each, brought together by anchor."""
+def shared_contents(docs: DataFrame, bits) -> DataFrame:
+    """Every distinct content around shared anchors, with the first and the last document that has it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            runs = anchored_runs(*text_bytes(part.column("text")))
+            used = passing(bits.value, runs.anchor)
+            ids = part.column("doc_id").to_numpy()[runs.row[used]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs.anchor[used]), pa.array(runs.content[used]), pa.array(ids)], names=["anchor", "content", "doc_id"]
+            )
+
+    return docs.mapInArrow(run, "anchor long, content long, doc_id long").groupBy("anchor", "content").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
+
+
+def surroundings(docs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The bytes around anchors that have several contents, brought together by anchor.
+
+    Only the first document of a content sends them.
+    """
+    several = contents.withColumn("n", F.count("content").over(Window.partitionBy("anchor"))).where("n > 1")
+    bits = docs.sparkSession.sparkContext.broadcast(key_filter(several.select(F.expr("content ^ first").alias("key")), "key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, offsets = text_bytes(part.column("text"))
             runs = anchored_runs(data, offsets)
             ids = part.column("doc_id").to_numpy()[runs.row]
-            used = np.flatnonzero(passing(bits.value, runs.anchor))
-            # Once per slice and content, so copies don't pile up on one task.
+            used = np.flatnonzero(passing(bits.value, runs.content ^ ids))
+            # Once per slice and content, so repeats within a document don't pile up on one task.
             used = used[np.lexsort((ids[used], runs.content[used]))]
             used = used[np.append(True, np.diff(runs.content[used]) != 0)[: len(used)]]
             texts = [data[a : a + n + SPAN - 1].tobytes() for a, n in zip(runs.begin[used].tolist(), runs.count[used].tolist())]
@@ -175,7 +197,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             ids = part.column("doc_id").to_numpy()[runs.row[used]]
             yield pa.RecordBatch.from_arrays([pa.array(runs.content[used]), pa.array(ids)], names=["content", "doc_id"])
 
-    judged = saved(covered_strings(surroundings(present, bits)))
+    whole = stored(shared_contents(present, bits))
+    partly = covered_strings(surroundings(present, whole)).where("mask <> 0")
+    judged = stored(whole.where("first < last").select("content", "first", F.lit(0).cast("long").alias("mask")).union(partly))
     held = present.mapInArrow(contents, "content long, doc_id long")
     # In a later document everything goes that the first one has; in the first, what its mask says.
     gone = held.join(judged, "content").where("doc_id > first OR mask <> 0").groupBy("doc_id").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rfmkit.workspace import checkpoint_root
+from rfmkit.workspace import checkpoint_root, new_work_dir
 
 #: Text bytes handled at a time; a longer text is handled alone.
 SLICE_BYTES = 1 << 18
@@ -191,3 +191,10 @@ def saved(df: DataFrame) -> DataFrame:
     """Cuts lineage by a checkpoint in the session's shared folder, so a lost executor repeats little."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``saved``, but as Parquet: smaller, with columns read as needed, and without the partitioning."""
+    path = f"{new_work_dir(df.sparkSession, 'corpus-step')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
