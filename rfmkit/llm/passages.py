@@ -82,17 +82,70 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     return Runs(row, begin, end - begin, grams[at[begin]].view(np.int64), content.view(np.int64))
 
 
+#: Anchors are told apart by this many low bits when looking for shared ones; a mix-up only lets more through.
+SLOT_BITS = 40
+#: Anchors that a task gathers before it sends them on.
+GATHERED = 1 << 20
+
+
+def packed_slots(slots: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Sorted slots by bucket as differences, bytes of equal weight together: three bytes a slot once compressed."""
+    bounds = np.searchsorted(slots, (np.arange(buckets + 1) << SLOT_BITS) // buckets)
+    for bucket in np.flatnonzero(np.diff(bounds)).tolist():
+        steps = np.diff(slots[bounds[bucket] : bounds[bucket + 1]], prepend=0)
+        yield bucket, steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_slots(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+
+
 def shared_anchors(docs: DataFrame) -> np.ndarray:
     """Filter with a bit for every anchor that at least two documents have; a few others pass too."""
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent(anchors: list[np.ndarray]) -> pa.RecordBatch:
+        rows = list(packed_slots(np.sort(np.concatenate(anchors)), buckets))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=["bucket", "packed"]
+        )
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for part in slices(batches):
             runs = anchored_runs(*text_bytes(part.column("text")))
-            ids = part.column("doc_id").to_numpy()[runs.row]
-            yield pa.RecordBatch.from_arrays([pa.array(runs.anchor), pa.array(ids)], names=["anchor", "doc_id"])
+            ids, slots = part.column("doc_id").to_numpy()[runs.row], runs.anchor & ((1 << SLOT_BITS) - 1)
+            order = np.lexsort((ids, slots))
+            ids, slots = ids[order], slots[order]
+            # Once per document, and at most twice per slice, which is enough to be shared.
+            new = np.append(True, (np.diff(slots) != 0) | (np.diff(ids) != 0))[: len(slots)]
+            slots = slots[new]
+            held.append(slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]])
+            if sum(map(len, held)) >= GATHERED:
+                yield sent(held)
+                held = []
+        if held:
+            yield sent(held)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Slots that were sent at least twice; rows come sorted by bucket."""
+        held, current = [], None
+        for batch in batches:
+            for bucket, packed in zip(batch.column("bucket").to_pylist(), batch.column("packed")):
+                if bucket != current and held:
+                    yield twice(held)
+                    held = []
+                current = bucket
+                held.append(unpacked_slots(packed.as_py()))
+        if held:
+            yield twice(held)
+
+    def twice(parts: list[np.ndarray]) -> pa.RecordBatch:
+        slots = np.sort(np.concatenate(parts))
+        return pa.RecordBatch.from_arrays([pa.array(np.unique(slots[1:][slots[1:] == slots[:-1]]))], names=["slot"])
 
-    found = docs.mapInArrow(run, "anchor long, doc_id long").groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    return key_filter(found.where("a < b"), "anchor")
+    sorted_slots = docs.mapInArrow(gather, "bucket int, packed binary").repartition("bucket").sortWithinPartitions("bucket")
+    return key_filter(sorted_slots.mapInArrow(repeated, "slot long"), "slot")
 
 
 def shared_contents(docs: DataFrame, bits) -> DataFrame:
