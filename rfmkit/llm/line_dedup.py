@@ -75,6 +75,23 @@ def trimmed(a: Column, b: Column, chars: Column, edits: int) -> Column:
     return F.aggregate(steps, F.aggregate(steps, start, cut(False)), cut(True))
 
 
+def middles_agree(a: Column, b: Column, edits: int) -> Column:
+    """False only for trimmed strings that are more than ``edits`` edits apart.
+
+    Trimming leaves a difference among the first 8 characters and one among the
+    last 8.  Each takes an edit, so of edits - 1 pieces in between one is untouched.
+    """
+    margin, pieces = 16, max(edits - 1, 1)
+    width = F.floor((F.length(a) - 2 * margin) / pieces).cast("int")
+    same = F.lit(False)
+    for piece in range(pieces):
+        begin = width * piece + margin + 1
+        for move in range(-edits, edits + 1):
+            same = same | (F.substring(a, begin, width) == F.substring(b, begin + move, width))
+    short, untrimmed = F.length(a) < 3 * margin + 2 * edits, F.length(a) >= 1 << 13
+    return short | untrimmed | same
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance of two character arrays is at most ``edits``; neither may be shorter than that.
 
@@ -146,8 +163,9 @@ def near_repeats(docs: DataFrame, edits: int) -> DataFrame:
     side = lambda s: met.select(F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("check", "first", "line", "chars")))
     both = pairs.join(side("a"), "a").join(side("b"), "b").where("check_a <> check_b")
     rest = trimmed(F.col("line_a"), F.col("line_b"), F.least("chars_a", "chars_b"), edits)
-    signs = computed_once(rest, lambda r: F.struct(F.split(r["a"], "").alias("a"), F.split(r["b"], "").alias("b")))
-    alike = both.where(computed_once(signs, lambda s: within_edits(s["a"], s["b"], edits)))
+    signs = lambda r: F.struct(F.split(r["a"], "").alias("a"), F.split(r["b"], "").alias("b"))
+    alike = both.where(computed_once(rest, lambda r: middles_agree(r["a"], r["b"], edits) & computed_once(
+        signs(r), lambda s: within_edits(s["a"], s["b"], edits))))
     later = F.when(F.col("first_a") > F.col("first_b"), F.struct(F.col("a").alias("id"), F.col("check_a").alias("check"))).otherwise(
         F.struct(F.col("b").alias("id"), F.col("check_b").alias("check"))
     )
