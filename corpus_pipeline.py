@@ -54,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample with the target shares of each source, language and topic."""
+    """A sample that has the target shares of each source, language and topic when documents count ``repeats`` times."""
     return mix_documents(docs).where("selected").drop("selected")
 
 

@@ -1,8 +1,9 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Token totals of every (source, language, topic) cell are raked until the totals
-by source, by language and by topic all match their target shares.  A document is
-then kept with a probability in proportion to its cell's correction.
+by source, by language and by topic all match their target shares.  The size of the
+mix then says how often a document of each cell should appear in it: less than once
+is a probability of being kept, more than once a number of repeats.
 """
 
 from __future__ import annotations
@@ -83,26 +84,29 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 30, tole
     return state.select(*cells.columns, "weight")
 
 
-def mix_documents(docs: DataFrame, columns: list[str] | None = None, power: float = 0.7, seed: int = 0) -> DataFrame:
-    """Adds n_tokens, topic, probability and selected to ``docs``.
+def mix_documents(docs: DataFrame, columns: list[str] | None = None, power: float = 0.7, seed: int = 0, size: float = 1.0) -> DataFrame:
+    """Adds n_tokens, topic, probability, repeats and selected to ``docs``.
 
-    Targets are the tempered token shares of each source, language and topic.  The
-    most wanted cell keeps all its documents and the others are thinned, so the
-    kept tokens have the target shares in expectation.  The draw hashes ``seed``,
+    Targets are the tempered token shares of each source, language and topic.  The mix
+    has ``size`` times the tokens of ``docs``.  Cells with more than their part of it are
+    thinned; those with less keep all their documents, each to be used ``repeats``
+    times (a fraction is possible).  Counted that often, the selected tokens have the
+    target shares and the size in expectation.  The draw hashes ``seed``,
     doc_id and text, so it does not depend on partitioning, and repeated rows share
     their fate.  Null sources and languages form groups of their own.  Documents
     without words weigh nothing and are not selected.
     """
     columns = columns or ["source", "lang", "topic"]
-    docs = docs.drop("probability", "selected")
+    docs = docs.drop("probability", "repeats", "selected")
     rated = with_topics(docs, fit_topics(docs))
     cells = saved(rated.where("n_tokens > 0").groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")))
     raked = rake(cells, {c: tempered_shares(cells, c, power) for c in columns})
-    factors = raked.withColumn("factor", F.col("weight") / F.col("tokens"))
-    most = factors.agg(F.max("factor")).first()[0] or 1.0
-    wanted = factors.select(*(F.col(c).alias(f"_{c}") for c in columns), (F.col("factor") / most).alias("probability"))
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    uses = F.col("weight") * F.lit(size * total) / F.col("tokens")
+    wanted = raked.select(*(F.col(c).alias(f"_{c}") for c in columns), uses.alias("_uses"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    found = F.when(F.col("n_tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
-    joined = rated.join(wanted, same, "left").drop(*(f"_{c}" for c in columns))
-    return joined.withColumn("probability", found).withColumn("selected", draw < F.col("probability"))
+    joined = rated.join(wanted, same, "left").withColumn("_uses", F.coalesce("_uses", F.lit(0.0)))
+    joined = joined.withColumn("probability", F.when(F.col("n_tokens") > 0, F.least("_uses", F.lit(1.0))).otherwise(0.0))
+    joined = joined.withColumn("repeats", F.greatest("_uses", F.lit(1.0))).drop("_uses", *(f"_{c}" for c in columns))
+    return joined.withColumn("selected", draw < F.col("probability"))

@@ -88,9 +88,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Sampling probability and fate of every document under tempered source, language and topic weights."""
+    """Sampling probability, repeats and fate of every document under tempered source, language and topic weights."""
     docs = table(spark, folder, "documents")
-    return mix_documents(docs).select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+    return mix_documents(docs).select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "repeats", "selected")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
