@@ -45,8 +45,6 @@ from rfmkit.llm.texts import (
 
 CLASSES = byte_classes(word=sorted(set(range(256)) - {9, 10, 11, 12, 13, 32}))
 WIDTH = 5
-#: Share of a document's shingles looked at before the lists of the rest are built; over 1/4.
-FIRST_LOOK = 0.4
 #: Bits of a set's parity sketch.
 SKETCH_BITS = 1024
 
@@ -95,13 +93,23 @@ def spare(n: str = "n") -> Column:
     return F.floor(F.col(n) / 4)
 
 
+def first_look(n: int) -> int:
+    """How many of a set's n shingles are looked at before the lists of the rest are built.
+
+    Partners look at different numbers of shingles, so one that both have may be seen
+    on one side only.  At two fifths of n and a bit, such shingles and those that the
+    partner really lacks never exceed ``spare`` together.
+    """
+    return (2 * n + 7) // 5
+
+
 def unshared_counts(docs: DataFrame) -> DataFrame:
     """For each node (distinct set), how many of its first shingles by hash no other node has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = shingle_sets(part.column("text"))
-            firsts = [s[: int(np.ceil(len(s) * FIRST_LOOK))] for s in sets]
+            firsts = [s[: first_look(len(s))] for s in sets]
             owner = np.repeat(np.array([set_digest(s) for s in sets], np.int64), [len(f) for f in firsts])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(owner)], names=["shingle", "node"])
 
