@@ -58,7 +58,8 @@ def segments(line: Column, chars: Column, edits: int) -> Column:
 
 def trimmed(a: Column, b: Column, chars: Column, edits: int) -> Column:
     """(a, b) without most of their common beginning and end, which no edit distance depends on."""
-    steps = F.array(*(F.lit(1 << k) for k in range(13, 2, -1)))
+    # Halving steps from the greatest possible length on, so that less than 8 common characters are left.
+    steps = F.array(*(F.lit(1 << k) for k in range(30, 2, -1)))
     start = F.struct(a.alias("a"), b.alias("b"), chars.alias("left"))
 
     def cut(from_end: bool):
@@ -88,8 +89,7 @@ def middles_agree(a: Column, b: Column, edits: int) -> Column:
         begin = width * piece + margin + 1
         for move in range(-edits, edits + 1):
             same = same | (F.substring(a, begin, width) == F.substring(b, begin + move, width))
-    short, untrimmed = F.length(a) < 3 * margin + 2 * edits, F.length(a) >= 1 << 13
-    return short | untrimmed | same
+    return (F.length(a) < 3 * margin + 2 * edits) | same
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
