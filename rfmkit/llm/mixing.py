@@ -8,14 +8,14 @@ is a probability of being kept, more than once a number of repeats.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from rfmkit.llm.texts import saved
+from rfmkit.llm.texts import saved, stored
 
 #: What separates words when topics are found and tokens are counted.
 BLANKS = r"\s+"
@@ -23,27 +23,32 @@ BLANKS = r"\s+"
 PASSES = 3
 
 
-def fit_topics(docs: DataFrame, topics: int = 8, terms: int = 256, max_rows: int = 5_000) -> PipelineModel | None:
-    """Clusters of word use, learned from at most ``max_rows`` documents chosen by a hash of their text.
+def words(text: str = "text") -> Column:
+    """Lower-cased words of a text, none for null."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BLANKS), lambda w: w != "")
 
-    None if no document has text.
+
+def fit_topics(docs: DataFrame, topics: int = 8, terms: int = 256) -> PipelineModel | None:
+    """Clusters of word use, learned from every document with words; equal texts count once.
+
+    None if no document has words.
     """
-    sample = docs.where("text <> ''").select("text", F.xxhash64("text").alias("order")).orderBy("order", "text").limit(max_rows)
-    words = saved(sample.select(F.split(F.lower("text"), BLANKS).alias("_words")).coalesce(4))
-    if words.isEmpty():
+    listed = docs.select(words().alias("_words"), F.xxhash64("text").alias("_id"), F.xxhash64(F.lit(1), "text").alias("_check"))
+    use = PipelineModel([
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=terms), Normalizer(inputCol="_counts", outputCol="_use")
+    ])
+    counted = use.transform(listed.where(F.size("_words") > 0)).select("_id", "_check", "_use")
+    # Training reads its input several times.
+    distinct = stored(counted.dropDuplicates(["_id", "_check"]).select("_use"))
+    if distinct.isEmpty():
         return None
-    steps = [
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=terms),
-        Normalizer(inputCol="_counts", outputCol="_use"),
-        KMeans(featuresCol="_use", predictionCol="_topic", k=topics, seed=1, maxIter=10),
-    ]
-    return Pipeline(stages=steps).fit(words)
+    clusters = KMeans(featuresCol="_use", predictionCol="_topic", k=topics, seed=1, maxIter=10, solver="row")
+    return PipelineModel([*use.stages, clusters.fit(distinct)])
 
 
 def with_topics(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Adds topic (a cluster number, -1 without a model) and n_tokens, the number of words."""
-    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), BLANKS), lambda w: w != "")
-    listed = docs.drop("topic", "n_tokens").withColumn("_words", words).withColumn("n_tokens", F.size("_words").cast("long"))
+    listed = docs.drop("topic", "n_tokens").withColumn("_words", words()).withColumn("n_tokens", F.size("_words").cast("long"))
     if model is None:
         return listed.drop("_words").withColumn("topic", F.lit(-1))
     return model.transform(listed).withColumnRenamed("_topic", "topic").drop("_words", "_counts", "_use")

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rfmkit.llm.mixing import mix_documents
+from rfmkit.llm.mixing import fit_topics, mix_documents, with_topics
 
 
 def test_a_rare_source_does_not_shrink_the_mix(spark):
@@ -21,3 +21,18 @@ def test_a_rare_source_does_not_shrink_the_mix(spark):
             assert abs(tokens / sum(expected.values()) - raised[source] / sum(raised.values())) < 0.001
         assert sum(r.selected for r in rows) > 0.75 * size * len(rows)
         assert [(r.probability, r.selected, r.repeats > 3) for r in rows if r.source is None] == [(1.0, True, True)]
+
+
+def test_topics_are_learned_from_all_documents(spark):
+    """Made-up texts: thousands of copies of one text, and a few documents about two other things.
+
+    The copied text has the smallest hash, so the first texts by hash would be nothing but copies.
+    """
+    candidates = spark.range(2000).select(F.concat(F.lit("one text copied everywhere "), F.col("id")).alias("text"))
+    copied = candidates.orderBy(F.xxhash64("text")).first().text
+    copies = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(copied).alias("text"))
+    own = [(10_000 + i, f"{'stars planets orbit moon' if i % 2 else 'flour butter sugar oven'} {i}") for i in range(12)]
+    docs = copies.union(spark.createDataFrame(own, "doc_id long, text string"))
+    rows = with_topics(docs, fit_topics(docs, topics=2)).where("doc_id >= 10000").collect()
+    stars, flour = ({r.topic for r in rows if r.doc_id % 2 == odd} for odd in (1, 0))
+    assert len(stars) == len(flour) == 1 and stars != flour
