@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rfmkit.llm.class_model import score_texts
 from rfmkit.llm.decontamination import contaminated_words, covered
 from rfmkit.llm.line_dedup import dedup_lines
 from rfmkit.llm.mixing import mix_documents
@@ -111,3 +112,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicate documents that every document belongs to."""
     return near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a class bigram model; every seventh document isn't learned from."""
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(table(spark, folder, "documents").select("doc_id", "text", (~held).alias("learn")))
+    return scored.select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
