@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rfmkit.operators.cleaning import missing_value
+from rfmkit.operators.features import materialized
 
 _TEXT = (T.StringType, T.VarcharType, T.CharType)
 _WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -36,6 +37,14 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return df.agg(*[F.count_if(missing_value(df, c)).alias(c) for c in df.columns])
 
 
+def audit_tables(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`table_shape` and :func:`missing_counts` from one scan of ``df``."""
+    counted = materialized(df.agg(
+        F.count(F.lit(1)).alias("row_count"), F.struct(*[F.count_if(missing_value(df, c)).alias(c) for c in df.columns]).alias("missing")))
+    shape = counted.select("row_count", F.array(*[F.lit(c) for c in df.columns]).alias("columns"))
+    return shape, counted.select("missing.*")
+
+
 def _type_ok(kind: str, dtype: T.DataType) -> bool:
     if kind == "text":
         return isinstance(dtype, _TEXT)

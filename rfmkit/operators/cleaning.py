@@ -1,7 +1,7 @@
 """Cleaning of raw invoice lines.
 
 The rules, in order: drop a line if any column is null or the price is NaN
-(``missing``); keep one copy of lines equal in all eight raw values
+or too large for its exact type (``missing``); keep one copy of lines equal in all eight raw values
 (``duplicate``); keep positive quantity and price (``not_positive``); keep
 lines whose date text parses (``bad_date``).  Returns are discarded, not
 netted against sales.
@@ -26,7 +26,7 @@ from rfmkit.functions import (
     parse_invoice_date,
     unit_price_decimal,
 )
-from rfmkit.schema import CLEAN_COLUMNS, LINE_COLUMNS, PRICE_TYPE
+from rfmkit.schema import CLEAN_COLUMNS, LINE_COLUMNS, PRICE_LIMIT
 
 #: Quarantine reasons in the order the rules are tested.
 REASONS = ["missing", "duplicate", "not_positive", "bad_date"]
@@ -50,6 +50,11 @@ def complete_line(df: DataFrame, columns=LINE_COLUMNS) -> Column:
     return cond
 
 
+def usable_line(df: DataFrame) -> Column:
+    """True when no column is null and the price is a number that its exact type can hold."""
+    return complete_line(df) & (F.col("UnitPrice") < PRICE_LIMIT)
+
+
 def positive_sale() -> Column:
     """Quantity > 0 and UnitPrice > 0; null and NaN fail."""
     price = F.col("UnitPrice")
@@ -120,35 +125,28 @@ def clean_invoice_lines(raw: DataFrame) -> DataFrame:
     line's own values, so the result is the same as deduplicating first).
     """
     kept = raw.filter(
-        complete_line(raw)
+        usable_line(raw)
         & positive_sale()
-        & exact_price()
         & parse_invoice_date(F.col("InvoiceDate")).isNotNull()
     )
     return derive_clean_columns(kept.dropDuplicates(LINE_COLUMNS)).select(*CLEAN_COLUMNS)
 
 
-def exact_price() -> Column:
-    """Whether the price fits the exact decimal type; amounts can't be computed for larger ones."""
-    return F.col("UnitPrice").try_cast(PRICE_TYPE).isNotNull()
-
-
 def line_census(raw: DataFrame) -> DataFrame:
     """One row per distinct raw line with its number of copies and its fate.
 
     Columns: the eight raw values, ``copies``, ``complete`` and ``reason``:
     the first rule the surviving copy fails (``missing``, ``not_positive``,
-    ``price_too_large``, ``bad_date``) or null when it is kept.  For a complete line the other
+    ``bad_date``) or null when it is kept.  For a complete line the other
     ``copies - 1`` copies are duplicates.
     """
     counted = raw.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    complete = complete_line(counted)
+    complete = usable_line(counted)
     parsed = parse_invoice_date(F.col("InvoiceDate"))
     return counted.withColumn("complete", complete).withColumn(
         "reason",
         F.when(~F.col("complete"), F.lit("missing"))
         .when(~positive_sale(), F.lit("not_positive"))
-        .when(~exact_price(), F.lit("price_too_large"))
         .when(parsed.isNull(), F.lit("bad_date")),
     )
 

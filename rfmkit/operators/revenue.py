@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.functions import line_amount
-from rfmkit.operators.cleaning import complete_line, positive_sale
+from rfmkit.operators.cleaning import positive_sale, usable_line
 from rfmkit.schema import LINE_COLUMNS
 
 
@@ -35,7 +35,7 @@ def returns_excluded_report(raw: DataFrame) -> DataFrame:
     failing Quantity > 0 and UnitPrice > 0 are counted, their exact amounts
     summed and their credit-note (``C``) invoices counted.
     """
-    distinct = raw.filter(complete_line(raw)).dropDuplicates(LINE_COLUMNS)
+    distinct = raw.filter(usable_line(raw)).dropDuplicates(LINE_COLUMNS)
     dropped = distinct.filter(~positive_sale())
     return dropped.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("dropped_lines"),

@@ -14,7 +14,7 @@ from rfmkit.functions import parse_invoice_date as parse_expr
 from rfmkit.operators import audit
 from rfmkit.operators import cleaning as ops
 from rfmkit.schema import LINE_COLUMNS
-from rfmkit.sources import clean_store
+from rfmkit.sources import clean_store, csv_types
 from rfmkit.sources.csv_lines import parse_csv_lines
 from rfmkit.sources.tables import read_csv_text, read_invoice_file, read_invoice_lines
 from rfmkit.workspace import new_work_dir
@@ -45,8 +45,9 @@ def run_cleaning_job(
     audit.require_line_schema(raw)
     raw = raw.select(*LINE_COLUMNS)
     base = output_dir.rstrip("/")
-    audit.table_shape(raw).write.mode("overwrite").parquet(f"{base}/audit/shape")
-    audit.missing_counts(raw).write.mode("overwrite").parquet(f"{base}/audit/missing")
+    shape, missing = audit.audit_tables(raw)
+    shape.write.mode("overwrite").parquet(f"{base}/audit/shape")
+    missing.write.mode("overwrite").parquet(f"{base}/audit/missing")
     census_path = new_work_dir(spark, "line-census") + "/census"
     ops.line_census(raw).write.parquet(census_path)
     census = spark.read.parquet(census_path)
@@ -162,8 +163,13 @@ def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses the raw CSV export lines; malformed lines and per-file counts are written aside."""
-    parsed = parse_csv_lines(read_csv_text(spark, data_dir))
     base = new_work_dir(spark, "read-invoice-csv")
+    parsed = parse_csv_lines(read_csv_text(spark, data_dir), f"{base}/split_lines")
     parsed.quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
     parsed.file_counts.write.mode("overwrite").parquet(f"{base}/file_counts")
     return parsed.lines
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types that the values of the raw CSV export allow, with counts per kind of value."""
+    return csv_types.infer_csv_types(read_csv_text(spark, data_dir))

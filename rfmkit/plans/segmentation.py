@@ -238,7 +238,7 @@ def segment_from_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from rfmkit.sources.tables import read_csv_text
 
     base = new_work_dir(spark, "segment-from-raw-csv")
-    parsed = parse_csv_lines(read_csv_text(spark, data_dir))
+    parsed = parse_csv_lines(read_csv_text(spark, data_dir), f"{base}/csv_split_lines")
     parsed.quarantine.write.mode("overwrite").parquet(f"{base}/csv_quarantine")
     parsed.file_counts.write.mode("overwrite").parquet(f"{base}/csv_file_counts")
     cleaning_run = run_cleaning_job(spark, parsed.lines.select(*LINE_COLUMNS), f"{base}/cleaning")

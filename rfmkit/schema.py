@@ -47,6 +47,8 @@ CSV_TEXT_SCHEMA = T.StructType(
 )
 
 PRICE_TYPE = T.DecimalType(18, 4)
+#: Prices from here on don't fit.
+PRICE_LIMIT = 1e14
 AMOUNT_TYPE = T.DecimalType(28, 2)
 
 #: Cleaned sale lines, the input of segmentation.

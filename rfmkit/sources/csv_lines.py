@@ -52,8 +52,8 @@ def classify_csv_lines(text: DataFrame) -> DataFrame:
     staged = text.withColumn("_text", cleaned).withColumn(
         "_fields", F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_PATTERN), 1), _value)
     )
-    qty = F.col("_fields")[3]
-    price = F.col("_fields")[5]
+    qty = F.get("_fields", F.lit(3))
+    price = F.get("_fields", F.lit(5))
     reason = (
         F.when(~F.concat(F.lit(","), F.col("_text")).rlike(LINE_PATTERN), F.lit("unclosed_quote"))
         .when(F.size("_fields") != len(LINE_COLUMNS), F.lit("field_count"))
@@ -74,10 +74,18 @@ def classify_csv_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_csv_lines(text: DataFrame) -> CsvParse:
-    """Typed invoice lines, quarantined lines and per-file counts from raw CSV text."""
+def parse_csv_lines(text: DataFrame, keep_in: str | None = None) -> CsvParse:
+    """Typed invoice lines, quarantined lines and per-file counts from raw CSV text.
+
+    With a folder to ``keep_in``, the lines are split once and written there, and all
+    three results read what was written.
+    """
     classified = classify_csv_lines(text)
-    values = {name: F.col("_fields")[i] for i, name in enumerate(LINE_COLUMNS)}
+    if keep_in:
+        kept = classified.withColumn("line", F.when(F.col("status") == "malformed", F.col("line")))
+        kept.select("file_name", "line_no", "line", "status", "reason", "_fields").write.mode("overwrite").parquet(keep_in)
+        classified = text.sparkSession.read.parquet(keep_in)
+    values = {name: F.get("_fields", F.lit(i)) for i, name in enumerate(LINE_COLUMNS)}
     lines = classified.filter(F.col("status") == "row").select(
         "file_name",
         "line_no",
@@ -102,13 +110,13 @@ def parse_csv_lines(text: DataFrame) -> CsvParse:
     return CsvParse(lines=lines, quarantine=quarantine, file_counts=file_counts)
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Physical lines of real CSV files as the parser takes them: file_name, line_no, line.
 
-    Large files are read in parallel pieces.  Lines are counted per piece, and the
+    Only a newline ends a line; carriage returns stay in.  Large files are read in parallel pieces.  Lines are counted per piece, and the
     short table of pieces says where each one starts.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_piece"),
         F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
     )

@@ -3,7 +3,9 @@
 All rows are made up for the tests.
 """
 
-from rfmkit.schema import RAW_LINE_SCHEMA
+from pyspark.sql import functions as F
+
+from rfmkit.schema import CLEAN_LINE_SCHEMA, RAW_LINE_SCHEMA
 
 RAW_ROWS = [
     ("1001", "A1", " Red MUG! ", 2, "1/3/21 9:05", 2.55, "11", "France"),
@@ -38,3 +40,13 @@ FEATURES = {
 
 def raw_lines(spark):
     return spark.createDataFrame(RAW_ROWS, RAW_LINE_SCHEMA)
+
+
+def clean_lines(spark, rows):
+    """Cleaned lines from (invoice, product, customer, date text, amount); the other columns are filled in."""
+    values = [(i, s, "", 1, f"{day} 10:00:00", amount, c, "France") for i, s, c, day, amount in rows]
+    raw = spark.createDataFrame(values, "InvoiceNo string, StockCode string, Description string, Quantity int, "
+                                "InvoiceDate string, UnitPrice double, CustomerID string, Country string")
+    typed = {f.name: F.col(f.name).cast(f.dataType) for f in CLEAN_LINE_SCHEMA.fields[:8]}
+    return raw.withColumns(typed).withColumn("TotalAmount", F.col("UnitPrice").cast("decimal(28,2)")).withColumn(
+        "MonthYear", F.date_format("InvoiceDate", "yyyy-MM"))

@@ -1,11 +1,15 @@
 """Values that are easy to lose on the way: odd CSV fields, spaces, huge prices, wrong schemas, missing scores."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from rfmkit.operators import cleaning, evaluation, features, mixture
+from rfmkit.operators import cleaning, evaluation, features, mixture, revenue
+from rfmkit.plans import incremental
 from rfmkit.schema import EXPORT_SCHEMA, LINE_COLUMNS, RAW_LINE_SCHEMA
 from rfmkit.sources import csv_lines, segment_export, tables
+from rfmkit.streaming import ingest
 
 LONG = "x" * 1_000_000
 
@@ -56,11 +60,23 @@ def test_export_keeps_spaces_and_reports_a_missing_folder(spark, tmp_path):
         segment_export.read_segments(spark, str(tmp_path / "none"))
 
 
-def test_a_price_beyond_the_exact_type_is_quarantined(spark):
-    rows = [("1", "A", "b", 1, "1/2/22 8:00", price, "7", "France") for price in (2.5, 1e15)]
+def test_a_price_beyond_the_exact_type_is_missing(spark):
+    """In the cleaned lines, the quarantine, the funnel, the report on returns and the feed."""
+    rows = [("C1", "A", "b", units, "1/2/22 8:00", price, "7", "France") for units, price in [(1, 2.5), (1, 1e14), (1, 1e14), (-1, float("inf")), (-2, 2.5)]]
     raw = spark.createDataFrame(rows, RAW_LINE_SCHEMA)
     assert [float(r.UnitPrice) for r in cleaning.clean_invoice_lines(raw).collect()] == [2.5]
-    assert [r.reason for r in cleaning.quarantine_lines(cleaning.line_census(raw)).collect()] == ["price_too_large"]
+    census = cleaning.line_census(raw)
+    assert sorted(r.reason for r in cleaning.quarantine_lines(census).collect()) == ["missing"] * 3 + ["not_positive"]
+    assert {r.step: r.rows for r in cleaning.cleaning_funnel(census).collect()} == {"raw": 5, "complete": 2, "distinct": 2, "positive": 1, "valid_date": 1}
+    assert [tuple(r) for r in revenue.returns_excluded_report(raw).collect()] == [("7", 1, Decimal("-5.00"), 1)]
+    feed = raw.withColumns({"msg_id": F.monotonically_increasing_id(), "arrived_at": F.lit("2022-01-02").cast("timestamp_ntz")})
+    _, clean, dropped = ingest.split_batch(ingest.mark_deliveries(ingest.keyed_messages(feed), None))
+    assert clean.count() == 1 and sorted(r.reason for r in dropped.collect()) == ["missing"] * 3 + ["not_positive"]
+
+
+def test_both_zeros_are_one_price(spark):
+    raw = spark.createDataFrame([("1", "A", "b", 1, "1/2/22 8:00", price, "7", "France") for price in (0.0, -0.0)], RAW_LINE_SCHEMA)
+    assert raw.select(incremental.line_id()).distinct().count() == 1
 
 
 def test_many_copies_are_quarantined_in_blocks(spark, monkeypatch):
