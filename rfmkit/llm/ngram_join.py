@@ -222,10 +222,18 @@ def common_leaders(lists: DataFrame) -> DataFrame:
     return met.select(F.explode("leaders").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
 
 
+def reach() -> Column:
+    """Three times the size up to which another node can link with this one, if this is the first list that both are on.
+
+    The shingles before it are missing from the other node, and linked sets share three sevenths of their summed sizes.
+    """
+    return 4 * F.col("n") - 7 * F.col("place")
+
+
 def list_leaders(lists: DataFrame) -> DataFrame:
-    """Each node with two nodes of each of its short lists, chosen anew for every list."""
+    """Each node with two nodes of each of its short lists: the one with most reach for its size, and one chosen anew for every list."""
     rank = F.xxhash64("shingle", "node")
-    leaders = lists.groupBy("shingle").agg(F.array(F.min_by("node", rank), F.max_by("node", rank)).alias("leaders"))
+    leaders = lists.groupBy("shingle").agg(F.array(F.max_by("node", F.struct(reach() - 3 * F.col("n"), rank)), F.min_by("node", rank)).alias("leaders"))
     return lists.join(leaders, "shingle").select(F.explode("leaders").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
 
 
@@ -238,19 +246,24 @@ def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def crossing_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs on one short list that are in different groups and may still reach the similarity.
 
-    Groups meet first, then their members, so pairs inside a group are never made.
+    Groups meet first, then their members, so pairs inside a group are never made.  All
+    bounds are part of the joins: what they rule out is never a row.
     """
-    grouped = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).withColumn("reach", reach())
     # Only lists that hold more than one group can propose anything.
     mixed_lists = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     grouped = saved(grouped.join(mixed_lists.select("shingle"), "shingle"))
-    meeting = grouped.select("shingle", "component").distinct()
-    pairs = meeting.withColumnRenamed("component", "ca").join(meeting.withColumnRenamed("component", "cb"), "shingle").where("ca < cb")
-    side = lambda s: grouped.select("shingle", F.col("component").alias(f"c{s}"), F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("place").alias(f"p{s}"))
-    met = pairs.join(side("a"), ["shingle", "ca"]).join(side("b"), ["shingle", "cb"])
-    # What is left after this place in either order bounds the overlap.
-    reach = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))
-    return met.where((F.least("na", "nb") * 4 >= F.greatest("na", "nb") * 3) & (reach * 7 >= (F.col("na") + F.col("nb")) * 3)).select("a", "b").distinct()
+    meeting = saved(grouped.groupBy("shingle", "component").agg(F.min("n").alias("n"), F.max("reach").alias("reach")))
+    fits = lambda a, b: (F.col(f"n{a}") * 3 <= F.col(f"reach_{b}")) & (F.col(f"n{b}") * 3 <= F.col(f"reach_{a}"))
+    group = lambda s: meeting.select(F.col("shingle").alias(f"list_{s}"), F.col("component").alias(f"c{s}"), F.col("n").alias(f"n{s}"), F.col("reach").alias(f"reach_{s}"))
+    pairs = group("a").join(group("b"), (F.col("list_a") == F.col("list_b")) & (F.col("ca") < F.col("cb")) & fits("a", "b"))
+    pairs = pairs.select(F.col("list_a").alias("shingle"), "ca", "cb", "nb", "reach_b")
+    side = lambda s, as_: grouped.select("shingle", F.col("component").alias(f"c{s}"), F.col("node").alias(s), F.col("n").alias(f"n{as_}"), F.col("reach").alias(f"reach_{as_}"))
+    same = lambda left, right, s: (left["shingle"] == right["shingle"]) & (left[f"c{s}"] == right[f"c{s}"])
+    one, other = side("a", "x"), side("b", "y")
+    met = pairs.join(one, same(pairs, one, "a") & fits("x", "b")).select(pairs["shingle"], "cb", "a", "nx", "reach_x")
+    met = met.join(other, same(met, other, "b") & fits("x", "y"))
+    return met.select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
