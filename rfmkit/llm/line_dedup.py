@@ -146,30 +146,63 @@ def document_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def near_repeats(docs: DataFrame, edits: int) -> DataFrame:
-    """Ids (id, check) of lines that an earlier line comes within ``edits`` of."""
-    chars = F.char_length("line")
-    long = document_lines(docs).withColumn("chars", chars).where(F.col("chars") >= MIN_CHARS)
-    keys = long.select("id", "chars", F.inline(segments(F.col("line"), F.col("chars"), edits))).distinct()
-    index = keys.where("indexed").select("key", F.col("id").alias("a"), F.col("chars").alias("chars_a"))
-    probes = keys.select("key", F.col("id").alias("b"), F.col("chars").alias("chars_b"))
-    near = (F.col("a") != F.col("b")) & F.col("chars_b").between(F.col("chars_a"), F.col("chars_a") + edits)
-    pairs = saved(index.join(probes, "key").where(near).select("a", "b").distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    met = long.join(wanted, "id", "left_semi").groupBy("id", "check").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.first("line").alias("line"), F.first("chars").alias("chars")
-    )
-    met = saved(met)
-    side = lambda s: met.select(F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("check", "first", "line", "chars")))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where("check_a <> check_b")
+def letter_parity(line: Column) -> Column:
+    """A bit for each character code modulo 64: whether the line has an odd number of such characters.
+
+    An edit changes two bits at most.
+    """
+    flip = lambda bits, char: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char)))
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flip)
+
+
+def alike(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Of each pair of line ids (a, b) within ``edits`` of each other, the later line (id, check)."""
+    side = lambda s: lines.select(F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("check", "first", "line", "chars")))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where("check_a <> check_b").where(F.abs(F.col("chars_a") - F.col("chars_b")) <= edits)
     rest = trimmed(F.col("line_a"), F.col("line_b"), F.least("chars_a", "chars_b"), edits)
     signs = lambda r: F.struct(F.split(r["a"], "").alias("a"), F.split(r["b"], "").alias("b"))
-    alike = both.where(computed_once(rest, lambda r: middles_agree(r["a"], r["b"], edits) & computed_once(
+    near = both.where(computed_once(rest, lambda r: middles_agree(r["a"], r["b"], edits) & computed_once(
         signs(r), lambda s: within_edits(s["a"], s["b"], edits))))
-    later = F.when(F.col("first_a") > F.col("first_b"), F.struct(F.col("a").alias("id"), F.col("check_a").alias("check"))).otherwise(
-        F.struct(F.col("b").alias("id"), F.col("check_b").alias("check"))
+    one = lambda s: F.struct(F.col(s).alias("id"), F.col(f"check_{s}").alias("check"), F.col(f"chars_{s}").alias("chars"))
+    later = near.select(F.when(F.col("first_a") > F.col("first_b"), one("a")).otherwise(one("b")).alias("later"))
+    return later.where(F.col("later.chars") >= MIN_CHARS).select("later.id", "later.check").distinct()
+
+
+def near_repeats(docs: DataFrame, edits: int) -> DataFrame:
+    """Ids (id, check) of lines that an earlier line comes within ``edits`` of.
+
+    It only matters whether there is an earlier near line, not how many.  So each line
+    is first compared with the earliest lines that share a segment with it, which
+    settles large groups of near copies.  Only lines that are still open are then compared with
+    all earlier ones on their lists, as far as their letters allow two lines to be near.
+    """
+    long = document_lines(docs).withColumn("chars", F.char_length("line")).where(F.col("chars") >= MIN_CHARS - edits)
+    keys = long.select("id", "doc_id", "chars", F.inline(segments(F.col("line"), F.col("chars"), edits)))
+    keys = keys.groupBy("id", "chars", "key", "indexed").agg(F.min("doc_id").alias("doc"))
+    lists = keys.groupBy("key").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("id", F.when(F.col("indexed"), F.col("doc"))).alias("first_indexed"), F.min_by("id", "doc").alias("first"),
+    ).where("low < high AND first_indexed IS NOT NULL").drop("low", "high")
+    shared = saved(keys.join(lists, "key"))
+    partner = F.when(F.col("indexed"), F.col("first")).otherwise(F.col("first_indexed"))
+    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    leading = shared.select(*ordered(partner, F.col("id"))).where("a <> b").distinct()
+    wanted = shared.select("id").distinct()
+    lines = saved(long.join(wanted, "id", "left_semi").groupBy("id", "check").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.first("line").alias("line"), F.first("chars").alias("chars")
+    ).withColumn("letters", letter_parity(F.col("line"))))
+    settled = saved(alike(leading, lines, edits))
+
+    letters = lines.select("id", "check", "letters").join(settled.withColumn("settled", F.lit(True)), ["id", "check"], "left")
+    listed = saved(shared.drop("first", "first_indexed").join(letters.drop("check"), "id").withColumn("open", F.col("settled").isNull()))
+    side = lambda rows, s: rows.select(F.col("key").alias(f"key_{s}"), F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("chars", "doc", "open", "letters")))
+    searching = (F.col("open_b") & (F.col("doc_a") <= F.col("doc_b"))) | (F.col("open_a") & (F.col("doc_b") <= F.col("doc_a")))
+    near = (
+        (F.col("a") != F.col("b")) & F.col("chars_b").between(F.col("chars_a"), F.col("chars_a") + edits)
+        & (F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits)
     )
-    return alike.select(later.alias("later")).select("later.*").distinct()
+    met = side(listed.where("indexed"), "a").join(side(listed, "b"), (F.col("key_a") == F.col("key_b")) & near & searching)
+    rest = met.select(*ordered(F.col("a"), F.col("b"))).distinct()
+    return settled.union(alike(rest.join(leading, ["a", "b"], "left_anti"), lines, edits)).distinct()
 
 
 def dedup_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
