@@ -103,12 +103,14 @@ def mix_documents(docs: DataFrame, columns: list[str] | None = None, power: floa
     """
     columns = columns or ["source", "lang", "topic"]
     docs = docs.drop("probability", "repeats", "selected")
-    rated = with_topics(docs, fit_topics(docs))
+    # Topics are found once; the copy is read for the cells and for the draw.
+    rated = stored(with_topics(docs, fit_topics(docs)))
     cells = saved(rated.where("n_tokens > 0").groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")))
     raked = rake(cells, {c: tempered_shares(cells, c, power) for c in columns})
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     uses = F.col("weight") * F.lit(size * total) / F.col("tokens")
-    wanted = raked.select(*(F.col(c).alias(f"_{c}") for c in columns), uses.alias("_uses"))
+    # Stored, so that Spark sees how small the table of cells is and leaves the documents where they are.
+    wanted = stored(raked.select(*(F.col(c).alias(f"_{c}") for c in columns), uses.alias("_uses")))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     joined = rated.join(wanted, same, "left").withColumn("_uses", F.coalesce("_uses", F.lit(0.0)))
