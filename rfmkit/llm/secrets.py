@@ -1,8 +1,8 @@
 """Secret scan: finds credential-like strings and tells owned ones from widely copied examples.
 
 Patterns find candidates in every text.  The same value is then counted over the
-whole corpus: one that many owners hold is a documentation example, one that
-stays with few owners looks live.
+whole corpus: one that many owners or repositories hold is a documentation example, one
+that stays with few looks live.
 """
 
 from __future__ import annotations
@@ -42,13 +42,15 @@ def candidates(text: str) -> list[dict]:
     return [span for _, _, span in sorted(found, key=lambda f: f[:2])]
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3,
+                 example_repositories: int = 20) -> DataFrame:
     """``docs`` plus secrets: an array of (kind, start, end, value, owners, repositories, live).
 
     Offsets count code points, end exclusive; ``value`` is the SHA-256 of the secret.
     ``owners`` and ``repositories`` count the distinct ones that hold the value
     anywhere in the corpus, nulls aside.  A value is live-looking while fewer than
-    ``example_owners`` owners hold it.  Null and empty texts have no secrets;
+    ``example_owners`` owners and fewer than ``example_repositories`` repositories hold it,
+    so an example that one owner has copied many times isn't live either.  Null and empty texts have no secrets;
     repeated rows are each reported but count as one repository.  An existing
     column named secrets is replaced.
     """
@@ -63,7 +65,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     # Distinct pairs first: a value copied into very many texts is no hot key.
     owners = spans.select("value", "_owner").distinct().groupBy("value").agg(F.count("_owner").alias("owners"))
     homes = spans.select("value", "_repository").distinct().groupBy("value").agg(F.count("_repository").alias("repositories"))
-    judged = spans.join(owners, "value").join(homes, "value").withColumn("live", F.col("owners") < example_owners)
+    judged = spans.join(owners, "value").join(homes, "value").withColumn("live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
     order = F.array_position(F.array(*(F.lit(kind) for kind, *_ in PATTERNS)), F.col("kind"))
     grouped = judged.groupBy("_key").agg(F.array_sort(F.collect_list(
         F.struct("start", order.alias("order"), "kind", "end", "value", "owners", "repositories", "live")
