@@ -85,14 +85,45 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wan
     return cells
 
 
+def needed_entries(index: Index, entries: DataFrame, asked: np.ndarray, k: int, recall: float) -> int:
+    """How many entries a search has to look at so that it finds the share ``recall`` of the ``k`` nearest.
+
+    Measured on the unit vectors ``asked``: each task compares them with all its entries,
+    and the walk over the cells tells how many entries come before each true neighbour.
+    """
+    half = index.halves[0].shape[1]
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            scores = asked @ unit(np.stack(batch["v"])).T
+            top = np.argsort(-scores, axis=1)[:, : k + 1]
+            query = np.repeat(np.arange(len(asked)), top.shape[1])
+            yield pd.DataFrame({"query": query, "cell": batch["cell"].to_numpy()[top.ravel()], "score": scores[query, top.ravel()]})
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "cell")
+    found = entries.select("v", "cell").mapInPandas(best, "query int, cell int, score double").withColumn("n", F.row_number().over(order))
+    # The first is the vector itself.
+    near = found.where(F.col("n").between(2, k + 1)).select("query", "cell").toPandas()
+    looked_at = []
+    for query, cells in near.groupby("query")["cell"]:
+        first, second = distances(asked[query, :half], index.halves[0]), distances(asked[query, half:], index.halves[1])
+        walk = np.argsort((first[:, None] + second).ravel(), kind="stable")
+        until = np.empty(len(walk), np.int64)
+        until[walk] = np.cumsum(index.counts[walk])
+        looked_at += until[cells].tolist()
+    # At least so many that k others are found besides the vector itself.
+    return max(int(np.quantile(looked_at, recall, method="higher")) if looked_at else 0, k + 1)
+
+
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, wanted: int = 6000, max_rows: int = 20_000
+    vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97, max_rows: int = 20_000, measured: int = 200
 ) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each row of ``queries``: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding.  ``score`` is the cosine in double
     precision and ties go to the smaller vec_id.  A row never finds its own id.
-    ``wanted`` entries are reranked for each query, or all if there are fewer.
+    The number of entries reranked for each query is set so that the share ``recall`` of the
+    true neighbours of ``measured`` vectors is among them, whatever the size of the table.
     Centroids are learned from at most ``max_rows`` vectors chosen by hash; every
     vector is indexed.  Vectors without a direction (null, all zero, or with null
     or non-finite numbers) and null ids take no part.  A repeated id counts once
@@ -129,6 +160,8 @@ def nearest(
     sizes = entries.groupBy("cell").count().toPandas()
     counts = np.zeros(len(halves[0]) * len(halves[1]), np.int64)
     counts[sizes["cell"]] = sizes["count"]
+    # Vectors that the centroids were fitted to are as good as others here: there are far fewer centroids.
+    wanted = needed_entries(Index(halves, counts), entries, points[:measured], k, recall)
     index = spark.sparkContext.broadcast(Index(halves, counts))
 
     @F.pandas_udf("array<struct<cell: int, block: int>>")

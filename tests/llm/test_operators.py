@@ -181,7 +181,7 @@ def test_neighbours_find_what_brute_force_finds(spark):
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     got = {}
-    for r in nearest(table, table.where("vec_id % 10 = 0"), wanted=300).collect():
+    for r in nearest(table, table.where("vec_id % 10 = 0")).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
     assert set(got) == set(range(0, 600, 10))
     found = 0
