@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmkit.llm.texts import saved
+from rfmkit.llm.texts import saved, stored
 
 EDITS = 2
 MIN_CHARS = 20
@@ -177,23 +177,21 @@ def near_repeats(docs: DataFrame, edits: int) -> DataFrame:
     all earlier ones on their lists, as far as their letters allow two lines to be near.
     """
     long = document_lines(docs).withColumn("chars", F.char_length("line")).where(F.col("chars") >= MIN_CHARS - edits)
-    keys = long.select("id", "doc_id", "chars", F.inline(segments(F.col("line"), F.col("chars"), edits)))
-    keys = keys.groupBy("id", "chars", "key", "indexed").agg(F.min("doc_id").alias("doc"))
-    lists = keys.groupBy("key").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("id", F.when(F.col("indexed"), F.col("doc"))).alias("first_indexed"), F.min_by("id", "doc").alias("first"),
-    ).where("low < high AND first_indexed IS NOT NULL").drop("low", "high")
-    shared = saved(keys.join(lists, "key"))
-    partner = F.when(F.col("indexed"), F.col("first")).otherwise(F.col("first_indexed"))
-    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    leading = shared.select(*ordered(partner, F.col("id"))).where("a <> b").distinct()
-    wanted = shared.select("id").distinct()
-    lines = saved(long.join(wanted, "id", "left_semi").groupBy("id", "check").agg(
+    keys = long.select("id", F.inline(segments(F.col("line"), F.col("chars"), edits))).distinct()
+    # Most segments belong to one line; what is left after them is small.
+    lists = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("indexed").alias("any")).where("low < high AND any")
+    shared = stored(keys.join(lists.select("key"), "key"))
+    lines = stored(long.join(shared.select("id").distinct(), "id", "left_semi").groupBy("id", "check").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.first("line").alias("line"), F.first("chars").alias("chars")
     ).withColumn("letters", letter_parity(F.col("line"))))
-    settled = saved(alike(leading, lines, edits))
+    known = stored(shared.join(lines.select("id", "check", "chars", "letters", F.col("first.doc_id").alias("doc")), "id"))
+    firsts = known.groupBy("key").agg(F.min_by("id", F.when(F.col("indexed"), F.col("doc"))).alias("first_indexed"), F.min_by("id", "doc").alias("first"))
+    partner = F.when(F.col("indexed"), F.col("first")).otherwise(F.col("first_indexed"))
+    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    leading = known.join(firsts, "key").select(*ordered(partner, F.col("id"))).where("a <> b").distinct()
+    settled = stored(alike(leading, lines, edits))
 
-    letters = lines.select("id", "check", "letters").join(settled.withColumn("settled", F.lit(True)), ["id", "check"], "left")
-    listed = saved(shared.drop("first", "first_indexed").join(letters.drop("check"), "id").withColumn("open", F.col("settled").isNull()))
+    listed = known.join(settled.withColumn("settled", F.lit(True)), ["id", "check"], "left").withColumn("open", F.col("settled").isNull())
     side = lambda rows, s: rows.select(F.col("key").alias(f"key_{s}"), F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("chars", "doc", "open", "letters")))
     searching = (F.col("open_b") & (F.col("doc_a") <= F.col("doc_b"))) | (F.col("open_a") & (F.col("doc_b") <= F.col("doc_a")))
     near = (
