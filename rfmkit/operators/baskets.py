@@ -1,4 +1,4 @@
-"""What customers buy: products bought together, and products that a segment favours."""
+"""What customers buy: products bought together, products that a segment favours, and personal recommendations."""
 
 from __future__ import annotations
 
@@ -80,3 +80,24 @@ def segment_products(customers: DataFrame, clean: DataFrame, n: int = 10) -> Dat
         "prediction", "rank", "StockCode", "buyers", (F.col("buyers") / F.col("members")).alias("segment_share"),
         (F.col("all_buyers") / F.col("everyone")).alias("overall_share"),
     )
+
+
+def recommend_products(clean: DataFrame, partners: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products that go best with what each customer has bought, without those already bought.
+
+    ``partners`` has the rows of :func:`bought_together`.  Every distinct product a customer
+    bought votes for its partners; ties go to the partners met on more invoices, then to the
+    first code.  Service codes, which don't start with a digit, vote but aren't recommended.
+
+    Products bought count as candidates with a mark, so one aggregation both adds up the votes
+    and leaves them out.
+    """
+    bought = materialized(clean.select("CustomerID", "StockCode").distinct())
+    voted = bought.join(partners.select("StockCode", "partner", "invoices_together"), "StockCode").select(
+        "CustomerID", F.col("partner").alias("StockCode"), F.lit(1).alias("vote"), "invoices_together")
+    owned = bought.select("CustomerID", "StockCode", F.lit(None).cast("int"), F.lit(None).cast("long"))
+    candidates = voted.union(owned).where(F.col("StockCode").rlike("^[0-9]")).groupBy("CustomerID", "StockCode").agg(
+        F.count("vote").alias("votes"), F.sum("invoices_together").alias("together"), F.count("*").alias("rows"))
+    order = Window.partitionBy("CustomerID").orderBy(F.desc("votes"), F.desc("together"), "StockCode")
+    return candidates.where("rows = votes").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "CustomerID", "rank", "StockCode", "votes")

@@ -14,7 +14,7 @@ from rfmkit.functions import parse_invoice_date as parse_expr
 from rfmkit.operators import audit
 from rfmkit.operators import cleaning as ops
 from rfmkit.schema import LINE_COLUMNS
-from rfmkit.sources import clean_store, csv_types
+from rfmkit.sources import clean_store, csv_repair, csv_types
 from rfmkit.sources.csv_lines import parse_csv_lines
 from rfmkit.sources.tables import read_csv_text, read_invoice_file, read_invoice_lines
 from rfmkit.workspace import new_work_dir
@@ -173,3 +173,24 @@ def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types that the values of the raw CSV export allow, with counts per kind of value."""
     return csv_types.infer_csv_types(read_csv_text(spark, data_dir))
+
+
+def repair_job(spark: SparkSession, text: DataFrame, output_dir: str) -> DataFrame:
+    """Repairs dates and customer ids of parsed export lines.
+
+    Writes under ``output_dir``: ``exports``, CSV files that can be imported in place of the
+    originals, ``counts``, the repairs per file, and ``quarantine``, the malformed lines, which no
+    repaired file has.  The originals aren't touched.
+    """
+    base = output_dir.rstrip("/")
+    parsed = parse_csv_lines(text, f"{base}/split_lines")
+    csv_repair.repair_lines(parsed.lines).write.parquet(f"{base}/lines")
+    parsed.quarantine.write.parquet(f"{base}/quarantine")
+    repaired = spark.read.parquet(f"{base}/lines")
+    csv_repair.repair_counts(repaired).write.parquet(f"{base}/counts")
+    csv_repair.write_exports(repaired, f"{base}/exports")
+    return repaired.select("file_name", "line_no", *LINE_COLUMNS, (F.col("date_repaired") | F.col("id_repaired")).alias("repaired"))
+
+
+def repair_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair_job(spark, read_csv_text(spark, data_dir), new_work_dir(spark, "repair-csv-exports"))

@@ -38,3 +38,13 @@ sold AS (
 SELECT strftime(start, '%Y-%m') AS cohort, CAST(date_diff('month', start, month) AS INTEGER) AS months_since, cohort_customers,
        coalesce(active, 0) AS active_customers, coalesce(active, 0) / cohort_customers AS retention, coalesce(amount, 0) AS revenue
 FROM grid LEFT JOIN sold USING (start, month)"""
+
+RECOMMEND_PRODUCTS_SQL = f"""WITH together AS ({BOUGHT_TOGETHER_SQL}),
+{CLEAN_LINES_CTE},
+bought AS (SELECT DISTINCT CustomerID, StockCode FROM clean),
+vote AS (
+  SELECT CustomerID, partner AS StockCode, count(*) AS votes, sum(invoices_together) AS invoices
+  FROM bought JOIN together USING (StockCode) WHERE regexp_matches(partner, '^[0-9]') GROUP BY ALL
+)
+SELECT CustomerID, CAST(row_number() OVER (PARTITION BY CustomerID ORDER BY votes DESC, invoices DESC, StockCode) AS INTEGER) AS rank, StockCode, votes
+FROM vote ANTI JOIN bought USING (CustomerID, StockCode) QUALIFY rank <= 10"""
