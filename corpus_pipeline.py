@@ -4,10 +4,16 @@ Low-quality documents go, repeated lines are taken out, one document of each
 near-duplicate group stays, documents with benchmark passages go, and what is
 left is sampled to target weights of source, language and topic.  Every stage is
 written to the session's shared folder before the next one reads it.
+
+All but the last return the columns they were given.  Documents with a null text have no
+lines, shingles or passages, so only the classifier and the mix drop them.  An empty table
+stays empty, and repeated rows share their fate wherever texts alone decide.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +27,23 @@ from rfmkit.llm.texts import saved
 from rfmkit.workspace import new_work_dir
 
 
+def beside_own_columns(docs: DataFrame, added: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``work`` keeps of ``docs``.  Columns named like those that it adds keep their values under another name meanwhile."""
+    aside = {name: f"_own_{name}" for name in added}
+    worked = work(docs.withColumnsRenamed(aside)).drop(*added)
+    return worked.withColumnsRenamed({other: name for name, other in aside.items()}).select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs, table(spark, folder, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= GOOD_FROM).select(*docs.columns)
+    return beside_own_columns(docs, ["score"], lambda own: score_quality(own, model).where(F.col("score") >= GOOD_FROM))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier document has; those left without any text go."""
-    cut = dedup_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return with_length(cut.select(*docs.columns))
+    some_text = (F.col("n_removed") == 0) | (F.trim("text") != "")
+    return with_length(beside_own_columns(docs, ["n_lines", "n_removed", "n_near"], lambda own: dedup_lines(own).where(some_text)))
 
 
 def with_length(docs: DataFrame) -> DataFrame:
@@ -49,8 +62,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = contaminated_words(docs, table(spark, folder, "benchmark"))
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    items = table(spark, folder, "benchmark")
+    return beside_own_columns(docs, ["n_words", "hits"], lambda own: contaminated_words(own, items).where(F.size("hits") == 0))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
