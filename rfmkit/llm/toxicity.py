@@ -48,11 +48,11 @@ def entries(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEMS if len(word) > n)]
 
 
-def learn_lexicon(sample: DataFrame, min_texts: int = 4, purity: float = 0.9, size: int = 5000) -> frozenset[str]:
+def learn_lexicon(sample: DataFrame, min_texts: int = 4, purity: float = 0.9) -> frozenset[str]:
     """Entries found in at least ``min_texts`` toxic texts and in hardly any other.
 
-    Tasks count texts per entry before the shuffle; at most ``size`` entries, the
-    most frequent ones, reach the driver.
+    Tasks count texts per entry before the shuffle.  The words of the sample, whose rows
+    are limited, bound the lexicon.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def learn_lexicon(sample: DataFrame, min_texts: int = 4, purity: float = 0.9, si
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
     pure = counts.where((F.col("toxic") >= min_texts) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
-    return frozenset(r.entry for r in pure.orderBy(F.desc("toxic"), "entry").limit(size).collect())
+    return frozenset(r.entry for r in pure.select("entry").collect())
 
 
 def text_features(text: str, lexicon: frozenset[str], known: dict[str, bool]) -> list[float]:
