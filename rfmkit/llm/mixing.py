@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -23,35 +23,33 @@ BLANKS = r"\s+"
 PASSES = 3
 
 
-def words(text: str = "text") -> Column:
-    """Lower-cased words of a text, none for null."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BLANKS), lambda w: w != "")
+def with_word_use(docs: DataFrame, terms: int = 256) -> DataFrame:
+    """Adds n_tokens, the number of lower-cased words (none for null), and how often each of ``terms`` groups of words occurs."""
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), BLANKS), "")
+    listed = docs.drop("topic", "n_tokens").withColumn("_words", words).withColumn("n_tokens", F.size("_words").cast("long"))
+    return HashingTF(inputCol="_words", outputCol="_counts", numFeatures=terms).transform(listed).drop("_words")
 
 
-def fit_topics(docs: DataFrame, topics: int = 8, terms: int = 256) -> PipelineModel | None:
+def fit_topics(used: DataFrame, topics: int = 8) -> PipelineModel | None:
     """Clusters of word use, learned from every document with words; equal texts count once.
 
     None if no document has words.
     """
-    listed = docs.select(words().alias("_words"), F.xxhash64("text").alias("_id"), F.xxhash64(F.lit(1), "text").alias("_check"))
-    use = PipelineModel([
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=terms), Normalizer(inputCol="_counts", outputCol="_use")
-    ])
-    counted = use.transform(listed.where(F.size("_words") > 0)).select("_id", "_check", "_use")
+    counted = used.where("n_tokens > 0").select(F.xxhash64("text").alias("_id"), F.xxhash64(F.lit(1), "text").alias("_check"), "_counts")
+    scale = Normalizer(inputCol="_counts", outputCol="_use")
     # Training reads its input several times.
-    distinct = stored(counted.dropDuplicates(["_id", "_check"]).select("_use"))
+    distinct = stored(scale.transform(counted.dropDuplicates(["_id", "_check"])).select("_use"))
     if distinct.isEmpty():
         return None
     clusters = KMeans(featuresCol="_use", predictionCol="_topic", k=topics, seed=1, maxIter=10, solver="row")
-    return PipelineModel([*use.stages, clusters.fit(distinct)])
+    return PipelineModel([scale, clusters.fit(distinct)])
 
 
-def with_topics(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Adds topic (a cluster number, -1 without a model) and n_tokens, the number of words."""
-    listed = docs.drop("topic", "n_tokens").withColumn("_words", words()).withColumn("n_tokens", F.size("_words").cast("long"))
+def with_topics(used: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Adds topic, a cluster number, or -1 without a model."""
     if model is None:
-        return listed.drop("_words").withColumn("topic", F.lit(-1))
-    return model.transform(listed).withColumnRenamed("_topic", "topic").drop("_words", "_counts", "_use")
+        return used.drop("_counts").withColumn("topic", F.lit(-1))
+    return model.transform(used).withColumnRenamed("_topic", "topic").drop("_counts", "_use")
 
 
 def tempered_shares(cells: DataFrame, column: str, power: float) -> DataFrame:
@@ -103,8 +101,9 @@ def mix_documents(docs: DataFrame, columns: list[str] | None = None, power: floa
     """
     columns = columns or ["source", "lang", "topic"]
     docs = docs.drop("probability", "repeats", "selected")
-    # Topics are found once; the copy is read for the cells and for the draw.
-    rated = stored(with_topics(docs, fit_topics(docs)))
+    # Texts are split into words once; topics follow from the stored counts, for the cells and again for the draw.
+    used = stored(with_word_use(docs))
+    rated = with_topics(used, fit_topics(used))
     cells = saved(rated.where("n_tokens > 0").groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")))
     raked = rake(cells, {c: tempered_shares(cells, c, power) for c in columns})
     total = cells.agg(F.sum("tokens")).first()[0] or 0

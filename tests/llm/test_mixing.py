@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rfmkit.llm.mixing import fit_topics, mix_documents, with_topics
+from rfmkit.llm.mixing import fit_topics, mix_documents, with_topics, with_word_use
 
 
 def test_a_rare_source_does_not_shrink_the_mix(spark):
@@ -33,6 +33,7 @@ def test_topics_are_learned_from_all_documents(spark):
     copies = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(copied).alias("text"))
     own = [(10_000 + i, f"{'stars planets orbit moon' if i % 2 else 'flour butter sugar oven'} {i}") for i in range(12)]
     docs = copies.union(spark.createDataFrame(own, "doc_id long, text string"))
-    rows = with_topics(docs, fit_topics(docs, topics=2)).where("doc_id >= 10000").collect()
+    used = with_word_use(docs)
+    rows = with_topics(used, fit_topics(used, topics=2)).where("doc_id >= 10000").collect()
     stars, flour = ({r.topic for r in rows if r.doc_id % 2 == odd} for odd in (1, 0))
     assert len(stars) == len(flour) == 1 and stars != flour
