@@ -1,8 +1,24 @@
 """Where plans over many lines group, join and send them."""
 
+import pytest
+
+from rfmkit.operators import cleaning
 from rfmkit.streaming import scoring
 from tests.fixtures import raw_lines
 
+STEPS = {
+    "clean_invoice_lines": cleaning.clean_invoice_lines,
+}
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_lines_are_not_grouped_where_they_are_read(spark, capsys, step):
+    """Tasks that read large files would hold a table of all their lines."""
+    STEPS[step](raw_lines(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]
+
 
 def test_line_ids_are_not_broadcast(spark, capsys):
     """They are large however small their compressed files are."""
