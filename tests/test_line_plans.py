@@ -8,6 +8,7 @@ from tests.fixtures import raw_lines
 
 STEPS = {
     "clean_invoice_lines": cleaning.clean_invoice_lines,
+    "line_census": cleaning.line_census,
 }
 
 
