@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.functions import parse_invoice_date
-from rfmkit.operators.cleaning import usable_line
-from rfmkit.schema import LINE_COLUMNS
+from rfmkit.operators.cleaning import drop_duplicate_lines, usable_line
 
 ITEM = ["CustomerID", "StockCode"]
 MATCH_SCHEMA = (
@@ -21,7 +20,7 @@ MATCH_SCHEMA = (
 def return_lines(raw: DataFrame) -> DataFrame:
     """Distinct lines of credit notes (``C`` invoices) with a negative quantity and a valid date, at any price."""
     is_return = (F.col("Quantity") < 0) & F.col("InvoiceNo").startswith("C")
-    dated = raw.where(usable_line(raw) & is_return).dropDuplicates(LINE_COLUMNS)
+    dated = drop_duplicate_lines(raw.where(usable_line(raw) & is_return))
     return dated.withColumn("InvoiceDate", parse_invoice_date(F.col("InvoiceDate"))).where("InvoiceDate IS NOT NULL")
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rfmkit.operators import cleaning
+from rfmkit.operators import cleaning, returns
 from rfmkit.streaming import scoring
 from tests.fixtures import raw_lines
 
@@ -10,6 +10,7 @@ STEPS = {
     "clean_invoice_lines": cleaning.clean_invoice_lines,
     "line_census": cleaning.line_census,
     "drop_duplicate_lines": cleaning.drop_duplicate_lines,
+    "return_lines": returns.return_lines,
 }
 
 
