@@ -36,8 +36,9 @@ def bought_together(clean: DataFrame, n: int = 10, large: int = LARGE_INVOICE) -
     pairs = both_ways(pair_counts(sized.where("NOT large").select("InvoiceNo", "StockCode")))
 
     alike = sized.where("large").groupBy("StockCode").agg(F.array_sort(F.collect_list("InvoiceNo")).alias("on"))
-    alike = materialized(alike.withColumn("group", F.sha2(F.to_json("on"), 256)))
-    groups = alike.groupBy("group").agg(F.first("on").alias("on")).select(F.explode("on").alias("InvoiceNo"), F.col("group").alias("StockCode"))
+    # A group goes by its first product: pairs of groups are many, and a digest would be most of what they take.
+    alike = materialized(alike.withColumn("group", F.min("StockCode").over(Window.partitionBy(F.sha2(F.to_json("on"), 256)))))
+    groups = alike.where("StockCode = group").select(F.explode("on").alias("InvoiceNo"), "StockCode")
     shared = both_ways(pair_counts(groups)).union(groups.groupBy("StockCode").agg(F.count("*").alias("n")).select("StockCode", "StockCode", "n"))
     shared = materialized(shared.toDF("group", "other", "common"))
     # One more than asked for, since a product isn't its own partner.

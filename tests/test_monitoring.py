@@ -69,6 +69,21 @@ def test_bought_together_on_large_invoices(spark, large):
     assert sorted(tuple(r) for r in baskets.bought_together(lines, 4, large).collect()) == sorted(wanted)
 
 
+def test_groups_of_products_have_short_names(spark, monkeypatch):
+    """Pairs of groups hold names of products, which take less room than digests."""
+    named, count = set(), baskets.pair_counts
+
+    def noted(groups):
+        named.update(r["StockCode"] for r in groups.select("StockCode").distinct().collect())
+        return count(groups)
+
+    monkeypatch.setattr(baskets, "pair_counts", noted)
+    codes = ["10", "11", "12", "13"]
+    lines = clean_lines(spark, [(i, s, "7", "2022-01-05", 1.0) for i, items in {"all": codes, "most": codes[:3]}.items() for s in items])
+    assert baskets.bought_together(lines, 4, 2).count() == 12
+    assert named == {"10", "13"}
+
+
 def test_favourite_products(spark):
     """Case counts, ties go to the first code, and equal leads are equal although their shares are rounded."""
     customers = spark.createDataFrame([(str(k), int(k > 3)) for k in range(1, 10)], "CustomerID string, prediction int")
