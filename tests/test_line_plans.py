@@ -1,5 +1,7 @@
 """Where plans over many lines group, join and send them."""
 
+import re
+
 import pytest
 
 from rfmkit.operators import cleaning, returns
@@ -23,6 +25,17 @@ def test_lines_are_not_grouped_where_they_are_read(spark, capsys, step):
     assert "Aggregate" not in plan.split("Exchange")[1]
 
 
+@pytest.mark.parametrize("step", STEPS)
+def test_more_lines_are_grouped_in_more_partitions(spark, capsys, monkeypatch, step):
+    """What a task holds doesn't grow with the table."""
+    monkeypatch.setattr(cleaning, "LINES_AT_ONCE", 2)
+    lines = raw_lines(spark).crossJoin(spark.range(60)).drop("id")
+    STEPS[step](lines).explain()
+    found = re.search(r"StockCode#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    # One of the lines is a return.
+    assert int(found[1]) == (60 if step == "return_lines" else lines.count()) // 2
+
+
 def test_line_ids_are_not_broadcast(spark, capsys):
     """They are large however small their compressed files are."""
     scoring.lines_not_in(raw_lines(spark), raw_lines(spark).limit(1)).explain()
