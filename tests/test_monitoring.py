@@ -161,3 +161,10 @@ def test_later_lines_change_no_segment_of_the_backtest(spark, small_lines):
     outcome = small_lines.where(later).join(known, "CustomerID", "left_semi")
     assert sum(r[1] for r in first) == known.count() and sum(r[2] for r in first) == outcome.select("CustomerID").distinct().count()
     assert sum(r[4] for r in first) == outcome.agg(F.sum("TotalAmount")).first()[0]
+
+
+def test_only_the_columns_asked_for_are_stored(spark, small_dir):
+    stored = monitoring.stored_columns(spark, small_dir, "CustomerID", "TotalAmount")
+    lines = cleaned_lines(spark, small_dir).select("CustomerID", "TotalAmount")
+    assert stored.inputFiles() and stored.schema == lines.schema
+    assert stored.exceptAll(lines).isEmpty() and lines.exceptAll(stored).isEmpty()
