@@ -2,7 +2,9 @@
 
 import random
 
-from rfmkit.llm.line_dedup import MIN_CHARS, dedup_lines
+from pyspark.sql import functions as F
+
+from rfmkit.llm.line_dedup import MIN_CHARS, dedup_lines, meeting, segments
 
 
 def distance(a, b):
@@ -40,3 +42,24 @@ def test_matches_all_pairs_in_groups_of_near_copies(spark):
     found = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in found} == {k: "\n".join(rest) for k, rest in kept.items()}
     assert len({r.n_removed for r in found}) > 2
+
+
+def test_lines_with_one_passage_in_common_rarely_meet(spark):
+    """600 made-up lines that agree but for four words, and one near copy: few of their 180,000 pairs are looked at."""
+    random.seed(9)
+    word = lambda: "".join(random.choices("abcdefgh", k=6))
+    shared = [word() for _ in range(40)]
+    texts = []
+    for _ in range(600):
+        line = list(shared)
+        for at in random.sample(range(14, 40), 4):
+            line[at] = word()
+        texts.append(" ".join(line))
+    texts.append(texts[300][:120] + texts[300][121:200] + "x" + texts[300][200:])
+    lines = spark.createDataFrame(list(enumerate(texts)), "id long, line string").select(
+        "id", F.col("id").alias("check"), F.col("id").alias("doc"), "line", F.char_length("line").alias("chars"),
+        F.lit(0).cast("long").alias("letters"), F.lit(True).alias("open"))
+    listed = lines.select("*", F.inline(segments(F.col("line"), F.col("chars"), 2))).drop("line").distinct()
+    pairs = {(r.a, r.b) for r in meeting(listed, lines, 2).collect()}
+    assert (300, 600) in pairs
+    assert len(pairs) < 30_000
