@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rfmkit.operators import cleaning, returns
 from rfmkit.streaming import scoring
@@ -41,3 +42,9 @@ def test_line_ids_are_not_broadcast(spark, capsys):
     scoring.lines_not_in(raw_lines(spark), raw_lines(spark).limit(1)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_a_task_groups_a_bounded_number_of_lines(spark):
+    """A million made-up lines go into ten partitions, so that none needs much memory."""
+    lines = spark.range(1_000_000).select(F.col("id").alias("InvoiceNo"), F.col("id").alias("StockCode"))
+    assert cleaning.copies_together(lines).rdd.getNumPartitions() == 10
